@@ -36,6 +36,7 @@ from quarry.functions.roles import numeric_columns, symbolic_columns
 from quarry.operators.encode import category_labels, fit_vector_encoder, split_quarantine
 from quarry.operators.impute import MissingValueImputer
 from quarry.operators.tables import train_test_split
+from quarry.session import spread
 
 log = logging.getLogger(__name__)
 
@@ -139,7 +140,7 @@ def holdout_experiment(
     absent from training, and rows with a negative feature when ``skip_negative``),
     accuracy. The three counts add up to the input rows.
     """
-    rows = prepared.select(label_col, features_col)
+    rows = spread(prepared.select(label_col, features_col))
     if skip_negative:
         negative = F.exists(vector_to_array(F.col(features_col)), lambda x: x < 0)
         rows = rows.withColumn("__negative", negative)
@@ -199,7 +200,7 @@ def fit_table_classifier(
     max_categories: int = 10,
 ) -> TableClassifier:
     """Fit fills, encoder and learner on raw training rows (null labels left out)."""
-    train = raw.filter(F.col(label).isNotNull())
+    train = spread(raw.filter(F.col(label).isNotNull()))
     skip = set(key) | {label}
     numeric = numeric_columns(train, exclude=skip)
     symbolic = [] if drop_strings else symbolic_columns(train, exclude=skip)

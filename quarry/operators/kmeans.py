@@ -40,6 +40,7 @@ from quarry.functions import batched as B
 from quarry.functions import distances as D
 from quarry.functions.roles import unique_name
 from quarry.functions.vectors import as_array
+from quarry.session import spread
 
 Centers = list[list[float]]
 
@@ -157,7 +158,7 @@ def fit_centers(
     if not initial:
         raise ValueError("no starting centres")
     centers = [[float(v) for v in c] for c in initial]
-    prepared = data.select(as_array(data, features_col).alias("f")).persist(StorageLevel.MEMORY_AND_DISK)
+    prepared = spread(data.select(as_array(data, features_col).alias("f"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         updates = 0
         sizes: dict[int, int] | None = None

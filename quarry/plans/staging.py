@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quarry.functions.roles import numeric_columns, symbolic_columns
 from quarry.operators.baskets import baskets_attribute_value
 from quarry.operators.encode import prepare
-from quarry.session import memoized, read_table, work_path
+from quarry.session import memoized, read_table, spread, work_path
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def stage_table(
     """Prepare ``df`` and write the prepared rows, the quarantined rows and the encoder."""
     numeric, symbolic = feature_columns(df, spec, labelled)
     result = prepare(
-        df, key=[spec.key], numeric=numeric, symbolic=symbolic,
+        spread(df), key=[spec.key], numeric=numeric, symbolic=symbolic,
         label=spec.label if labelled else None, symbolic_first=labelled,
     )
     result.encoder.write().overwrite().save(encoder_path)

@@ -68,3 +68,17 @@ def memoized(spark: SparkSession, key: tuple, build: Callable[[], Any]) -> Any:
         if full_key not in _memo:
             _memo[full_key] = build()
         return _memo[full_key]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    A small input stored as one file reads as one partition, which would keep
+    every later stage on a single task. Wider inputs are returned unchanged, so
+    on a large table this costs nothing; otherwise it is one round-robin
+    shuffle, made deterministic by Spark's local sort before repartitioning.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
