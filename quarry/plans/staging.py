@@ -145,3 +145,14 @@ def staged_connection_baskets(spark: SparkSession, data_dir: str) -> str:
 def stage_connections_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections as ``column=value`` baskets, written as a prepared table."""
     return spark.read.parquet(staged_connection_baskets(spark, data_dir))
+
+
+# DuckDB statement of the basket staging: items in column order, spaces and brackets deleted.
+STAGE_CONNECTIONS_BASKETS_SQL = (
+    "SELECT conn_id, list_filter(["
+    + ", ".join(
+        f"replace(replace(replace('{c}=' || {c}::VARCHAR, ' ', ''), '[', ''), ']', '')"
+        for c in CONNECTION_BASKET_COLUMNS
+    )
+    + "], lambda x: x IS NOT NULL) AS features FROM connections"
+)

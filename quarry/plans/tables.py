@@ -59,3 +59,38 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replicate_then_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.replicate_then_distinct(read_table(spark, data_dir, "connections"), 5)
+
+
+# DuckDB statements of what the jobs above return, over the tables as views.
+
+DROP_SYMBOLIC_SQL = """
+    SELECT exam_id, age, resting_bp, cholesterol, fasting_sugar, max_hr, oldpeak, vessels, diagnoza
+    FROM heart_exams
+"""
+
+DROP_NUMERIC_SQL = """
+    SELECT sex, chest_pain, rest_ecg, exercise_angina, slope, thal FROM heart_exams
+"""
+
+ROWS_AT_SQL = """
+    SELECT * FROM (
+        SELECT (ROW_NUMBER() OVER (ORDER BY conn_id) - 1)::BIGINT AS position, * FROM connections
+    ) WHERE position IN (1, 2, 22, 100)
+"""
+
+FIRST_ROWS_SQL = "SELECT * FROM heart_exams ORDER BY exam_id LIMIT 10"
+
+UPDATE_ATTRIBUTE_SQL = """
+    SELECT * REPLACE (CASE WHEN cholesterol = 0 THEN NULL ELSE cholesterol END AS cholesterol)
+    FROM heart_exams
+"""
+
+REPLICATE_ROWS_SQL = "SELECT h.* FROM heart_exams AS h, range(5) AS copies(i)"
+
+DISTINCT_ROWS_SQL = "SELECT DISTINCT * FROM connections"
+
+REPLICATE_THEN_DISTINCT_SQL = """
+    SELECT COUNT(*)::BIGINT AS n_input, (5 * COUNT(*))::BIGINT AS n_replicated,
+           (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM connections))::BIGINT AS n_distinct
+    FROM connections
+"""
