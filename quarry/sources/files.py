@@ -25,6 +25,9 @@ def _csv_options(header: bool, sep: str) -> dict[str, str]:
         "sep": sep,
         "timestampNTZFormat": TIMESTAMP_FORMAT,
         "timestampFormat": TIMESTAMP_FORMAT + "XXX",
+        # The writer trims values by default; keep leading and trailing spaces.
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
     }
 
 
