@@ -7,7 +7,8 @@ settings for attribute baskets); grocery receipts at support and confidence 0.01
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowthModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from quarry.operators import association as A
 from quarry.operators.baskets import baskets_from_strings
@@ -75,3 +76,50 @@ def rules_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def baskets_raw_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts as baskets without clean-up: nulls become the item 'null', text kept exactly."""
     return grocery_baskets(spark, data_dir, clean=False)
+
+
+def association_report(model: FPGrowthModel, top: int = 20) -> DataFrame:
+    """The ``top`` most frequent itemsets and the ``top`` most confident rules, as one table.
+
+    Orders are total, so the cut is fixed: itemsets by frequency, then size
+    (larger first), then items; rules by confidence, lift and support (all
+    descending), then antecedent and consequent. Each part is a distributed top-k.
+    """
+    itemsets = (
+        A.frequent_itemsets(model)
+        .orderBy(F.col("freq").desc(), F.size("items").desc(), F.col("items").asc())
+        .limit(top)
+    )
+    rules = (
+        A.association_rules(model)
+        .orderBy(
+            F.col("confidence").desc(), F.col("lift").desc(), F.col("support").desc(),
+            F.col("antecedent").asc(), F.col("consequent").asc(),
+        )
+        .limit(top)
+    )
+    by_freq = Window.orderBy(F.col("freq").desc(), F.size("items").desc(), F.col("items").asc())
+    by_rule = Window.orderBy(
+        F.col("confidence").desc(), F.col("lift").desc(), F.col("support").desc(),
+        F.col("antecedent").asc(), F.col("consequent").asc(),
+    )
+    # Both windows run over at most ``top`` rows.
+    itemset_rows = itemsets.select(
+        F.lit("itemset").alias("kind"), F.row_number().over(by_freq).alias("rank"),
+        F.col("items"), F.lit(None).cast("string").alias("consequent"), F.col("freq"),
+        F.lit(None).cast("double").alias("confidence"), F.lit(None).cast("double").alias("lift"),
+        F.lit(None).cast("double").alias("support"),
+    )
+    rule_rows = rules.select(
+        F.lit("rule").alias("kind"), F.row_number().over(by_rule).alias("rank"),
+        F.col("antecedent").alias("items"), "consequent", F.lit(None).cast("bigint").alias("freq"),
+        "confidence", "lift", "support",
+    )
+    return itemset_rows.unionByName(rule_rows)
+
+
+def connection_association_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw connections to the association report at support 0.25 and confidence 0.5."""
+    return association_report(_connection_model(spark, data_dir)).select(
+        F.lit(CONNECTION_SUPPORT).alias("min_support"), F.lit(CONNECTION_CONFIDENCE).alias("min_confidence"), "*"
+    )

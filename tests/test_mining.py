@@ -97,3 +97,19 @@ def test_rules_round_trip(spark, tmp_path):
     back = A.load_rules(spark, path)
     assert back.schema == A.RULE_SCHEMA
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rules.collect()))
+
+
+def test_report_cuts_with_total_order(spark):
+    from quarry.plans.mining import association_report
+
+    df = spark.createDataFrame(RECEIPTS, "id bigint, a string, b string, c string, d string")
+    baskets = baskets_from_strings(df, ["a", "b", "c", "d"], ["id"], output_col="items")
+    model = A.fit_fpgrowth(baskets, 0.2, 0.1, "items")
+    report = association_report(model, top=3).collect()
+    itemsets = [r for r in report if r["kind"] == "itemset"]
+    rules = [r for r in report if r["kind"] == "rule"]
+    assert [r["rank"] for r in itemsets] == [1, 2, 3] and [r["rank"] for r in rules] == [1, 2, 3]
+    everything = sorted(A.frequent_itemsets(model).collect(), key=lambda r: (-r["freq"], -len(r["items"]), r["items"]))
+    assert [list(r["items"]) for r in itemsets] == [list(r["items"]) for r in everything[:3]]
+    confidences = [r["confidence"] for r in rules]
+    assert confidences == sorted(confidences, reverse=True)
