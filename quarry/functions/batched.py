@@ -34,6 +34,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Elements of the (rows, centres, dims) difference block computed at once.
 BLOCK_ELEMENTS = 2_000_000
+# Largest k * d accumulated dimension by dimension (one NumPy call per pair).
+LOOP_LIMIT = 50_000
 
 PARTIAL_SCHEMA = "cluster int, n bigint, sums array<double>"
 
@@ -54,21 +56,58 @@ def matrix(values: pa.Array, dim: int) -> np.ndarray:
 
 
 def distances(x: np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
-    """(n, k) distances; Euclidean is returned squared when ``name`` is squared_euclidean."""
+    """(n, k) distances; Euclidean is returned squared when ``name`` is squared_euclidean.
+
+    For moderate k * d the rows are transposed and each distance is accumulated
+    one dimension at a time over contiguous columns, left to right (the order of
+    the SQL expressions); very wide cases fall back to blocks of the full
+    (rows, centres, dims) difference.
+    """
+    if name not in (EUCLIDEAN, SQUARED_EUCLIDEAN, MANHATTAN, CHEBYSHEV):
+        raise ValueError(f"unknown distance {name!r}")
+    if centers.shape[0] * centers.shape[1] <= LOOP_LIMIT:
+        out = _by_dimension(x, centers, name)
+    else:
+        out = _by_block(x, centers, name)
+    if name == EUCLIDEAN:
+        np.sqrt(out, out=out)
+    return out
+
+
+def _by_dimension(x: np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
+    n = x.shape[0]
+    k, dim = centers.shape
+    columns = np.ascontiguousarray(x.T)
+    out = np.zeros((k, n))
+    buf = np.empty(n)
+    for j in range(k):
+        acc = out[j]
+        for i in range(dim):
+            np.subtract(columns[i], centers[j, i], out=buf)
+            if name == CHEBYSHEV:
+                np.abs(buf, out=buf)
+                np.maximum(acc, buf, out=acc)
+            else:
+                if name == MANHATTAN:
+                    np.abs(buf, out=buf)
+                else:
+                    np.multiply(buf, buf, out=buf)
+                np.add(acc, buf, out=acc)
+    return out.T
+
+
+def _by_block(x: np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
     n, k = x.shape[0], centers.shape[0]
     out = np.empty((n, k))
     step = max(1, BLOCK_ELEMENTS // max(1, k * centers.shape[1]))
     for start in range(0, n, step):
         diff = x[start:start + step, None, :] - centers[None, :, :]
         if name in (EUCLIDEAN, SQUARED_EUCLIDEAN):
-            block = np.einsum("ijk,ijk->ij", diff, diff)
-            out[start:start + step] = np.sqrt(block) if name == EUCLIDEAN else block
+            out[start:start + step] = np.einsum("ijk,ijk->ij", diff, diff)
         elif name == MANHATTAN:
             out[start:start + step] = np.abs(diff).sum(axis=2)
-        elif name == CHEBYSHEV:
-            out[start:start + step] = np.abs(diff).max(axis=2) if centers.shape[1] else 0.0
         else:
-            raise ValueError(f"unknown distance {name!r}")
+            out[start:start + step] = np.abs(diff).max(axis=2) if centers.shape[1] else 0.0
     return out
 
 

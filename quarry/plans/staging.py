@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -74,13 +75,23 @@ def stage_table(
 ) -> StagedTable:
     """Prepare ``df`` and write the prepared rows, the quarantined rows and the encoder."""
     numeric, symbolic = feature_columns(df, spec, labelled)
-    result = prepare(
-        spread(df), key=[spec.key], numeric=numeric, symbolic=symbolic,
-        label=spec.label if labelled else None, symbolic_first=labelled,
-    )
-    result.encoder.write().overwrite().save(encoder_path)
-    result.quarantined.write.mode("overwrite").parquet(quarantine_path)
-    result.prepared.write.mode("overwrite").parquet(out_path)
+    source = spread(df)
+    # Only an input narrower than the cluster is spread; such an input is small,
+    # so it is kept for the three passes below instead of being shuffled again.
+    cached = source is not df
+    if cached:
+        source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        result = prepare(
+            source, key=[spec.key], numeric=numeric, symbolic=symbolic,
+            label=spec.label if labelled else None, symbolic_first=labelled,
+        )
+        result.encoder.write().overwrite().save(encoder_path)
+        result.quarantined.write.mode("overwrite").parquet(quarantine_path)
+        result.prepared.write.mode("overwrite").parquet(out_path)
+    finally:
+        if cached:
+            source.unpersist()
     return StagedTable(out_path, quarantine_path, encoder_path)
 
 

@@ -113,3 +113,14 @@ def test_silhouette_and_contains(spark, points):
     probes = spark.createDataFrame([(1, [float(v) for v in x[4]]), (2, [99.0, 99.0, 99.0])], "id bigint, features array<double>")
     got = dict(map(tuple, K.cluster_contains(probes, assigned).select("id", "contained_in").collect()))
     assert got[2] is None and got[1] == assigned.filter("id = 4").first()["prediction"]
+
+
+@pytest.mark.parametrize("name", ["euclidean", "squared_euclidean", "manhattan", "chebyshev"])
+def test_kernel_paths_agree(name):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(500, 7))
+    c = rng.normal(size=(4, 7))
+    by_dimension = B._by_dimension(x, c, name)
+    by_block = B._by_block(x, c, name)
+    assert np.allclose(by_dimension, by_block, rtol=1e-12, atol=1e-12)
+    assert B.distances(x, c, name).shape == (500, 4)
