@@ -29,7 +29,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.roles import numeric_columns, symbolic_columns
@@ -70,8 +70,6 @@ def index_labels(df: DataFrame, label_col: str = "label") -> DataFrame:
     """(label, index, count) per distinct non-null label, most frequent first."""
     labels = df.groupBy(F.col(label_col).cast("string").alias("label")).agg(F.count(F.lit(1)).alias("count"))
     labels = labels.filter(F.col("label").isNotNull())
-    from pyspark.sql import Window
-
     order = Window.orderBy(F.col("count").desc(), F.col("label").asc())
     # One row per label: a single-task window over a tiny table.
     return labels.select("label", (F.row_number().over(order) - 1).cast("int").alias("index"), "count")
