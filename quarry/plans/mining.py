@@ -123,3 +123,12 @@ def connection_association_report(spark: SparkSession, data_dir: str) -> DataFra
     return association_report(_connection_model(spark, data_dir)).select(
         F.lit(CONNECTION_SUPPORT).alias("min_support"), F.lit(CONNECTION_CONFIDENCE).alias("min_confidence"), "*"
     )
+
+
+# DuckDB statement of the raw baskets: cells in column order, null as 'null', first copies kept.
+BASKETS_RAW_ITEMS_SQL = (
+    "SELECT basket_id, list_filter(cells, lambda x, i: list_position(cells, x) = i) AS items FROM ("
+    "SELECT basket_id, ["
+    + ", ".join(f"coalesce({c}, 'null')" for c in GROCERY_ITEMS)
+    + "] AS cells FROM grocery_baskets)"
+)
