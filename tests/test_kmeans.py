@@ -61,6 +61,15 @@ def test_fit_matches_brute_force(points, name, keep_last):
     assert [run.sizes.get(j, 0) for j in range(3)] == sizes.tolist()
 
 
+def test_grouped_and_direct_sums_agree(points, monkeypatch):
+    x, df = points
+    start = x[[1, 2, 100]].tolist()
+    direct = K.fit_centers(df, start, "manhattan", 1e-4, 4)
+    monkeypatch.setattr(K, "DIRECT_PARTIAL_VALUES", 0)
+    grouped = K.fit_centers(df, start, "manhattan", 1e-4, 4)
+    assert np.allclose(direct.centers, grouped.centers, atol=1e-12) and direct.sizes == grouped.sizes
+
+
 def test_zero_iterations_and_empty_cluster(points):
     x, df = points
     start = [[0.0, 0.0, 0.0], [0.0, 0.0, 0.0], [1000.0, 1000.0, 1000.0]]
