@@ -28,7 +28,7 @@ _ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?:;\"')"]) | (np.arange(256)
 _CONTINUES = (np.arange(256) & 0xC0) == 0x80
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = re.compile(rb"enable javascript|javascript is disabled|accept (all )?cookies|uses cookies|cookie policy|your browser|skip to (main )?content")
-SLICE = 4 << 20
+SLICE = 2 << 20
 
 _FIELDS = [("n_words", "long"), ("word_chars", "long"), ("n_symbols", "long"), ("n_dup_lines", "long"), ("n_repeat_words", "long"), ("n_lost_words", "long"), ("text", "string")]
 

@@ -25,7 +25,7 @@ from quarry.llm.store import materialize
 
 PHRASE = 12
 PASSAGE_WORDS = 100_000
-SLICE = 4 << 20
+SLICE = 2 << 20
 
 
 def _sliding(values: np.ndarray, n: int, pick: np.ufunc) -> np.ndarray:
