@@ -34,7 +34,7 @@ from quarry.llm.components import connected_components
 from quarry.llm.store import materialize
 
 TOKEN_BITS = 48
-SLICE = 8 << 20
+SLICE = 2 << 20
 BLOCK_TOKENS = 1 << 18
 COLUMNS = 2048
 
