@@ -66,7 +66,8 @@ def _rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield from words.slices(batch.slice(start, 50_000), "text", SLICE)
 
 
-_PART = "fragment int, ids binary, sizes binary, marks binary, shared binary, owners binary, tokens binary"
+_PART = "fragment int, slice long, ids binary, sizes binary, marks binary, shared binary, owners binary, tokens binary"
+_COUNTED = "slice long, ids binary, sizes binary, marks binary, shared binary, counts binary"
 
 
 def _deal(fragments: int, size: int):
@@ -93,7 +94,9 @@ def _deal(fragments: int, size: int):
             shared = np.bincount(owner[common], minlength=len(ids))
             tokens, owner = tokens[new], np.where(copies > 1, -1, owner[new]).astype(np.int32)
             cuts = np.searchsorted(tokens, np.arange(fragments + 1, dtype=np.uint64) * np.uint64((1 << TOKEN_BITS) // fragments + 1))
-            home = int(words.mix(ids[:1].view(np.uint64))[0] % np.uint64(fragments))
+            home = int(marks.sum() % np.uint64(fragments))
+            # Names the slice when its counts come back.
+            name = int((words.run_hashes(ids.view(np.uint64), len(ids))[0] ^ marks.sum()).astype(np.int64))
             out = []
             for k in range(fragments):
                 part = slice(cuts[k], cuts[k + 1])
@@ -103,6 +106,7 @@ def _deal(fragments: int, size: int):
                     out.append(
                         (
                             k,
+                            name,
                             (ids if k == home else ids[named]).tobytes(),
                             sizes.astype(np.int64).tobytes() if k == home else b"",
                             marks.tobytes() if k == home else b"",
@@ -111,18 +115,17 @@ def _deal(fragments: int, size: int):
                             tokens[part].astype(np.uint32).tobytes(),
                         )
                     )
-            names = ["fragment", "ids", "sizes", "marks", "shared", "owners", "tokens"]
-            kinds = [pa.int32()] + [pa.binary()] * 6
+            names = ["fragment", "slice", "ids", "sizes", "marks", "shared", "owners", "tokens"]
+            kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), kinds)], names)
 
     return deal
 
 
 def _count_fragment(table: pa.Table) -> pa.Table:
-    """Documents' shared shingles within one fragment, and the sizes and marks that came along."""
-    parts = table.to_pydict()
-    ids = [np.frombuffer(x, np.int64) for x in parts["ids"]]
-    starts = np.cumsum([0, *map(len, ids)])
+    """How many shingles of the fragment each document shares, one row for each slice of documents."""
+    parts = table.select(["ids", "owners", "tokens"]).to_pydict()
+    starts = np.cumsum([0, *(len(x) // 8 for x in parts["ids"])])
     tokens = np.concatenate([np.frombuffer(x, np.uint32) for x in parts["tokens"]])
     owners = np.concatenate(
         [np.where((own := np.frombuffer(x, np.int32)) >= 0, own + at, -1) for x, at in zip(parts["owners"], starts)]
@@ -132,22 +135,19 @@ def _count_fragment(table: pa.Table) -> pa.Table:
     begin = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]][: len(tokens)])
     length = np.diff(np.r_[begin, len(tokens)])
     common = np.repeat(length > 1, length) & (owners >= 0)
-    shared = np.bincount(owners[common], minlength=starts[-1])
-    sizes, marks = np.full(starts[-1], -1, np.int64), np.zeros(starts[-1], np.int64)
-    for at, n, mark, more in zip(starts, parts["sizes"], parts["marks"], parts["shared"]):
-        if n:
-            here = slice(at, at + len(n) // 8)
-            sizes[here], marks[here] = np.frombuffer(n, np.int64), np.frombuffer(mark, np.int64)
-            shared[here] += np.frombuffer(more, np.int64)
-    told = (shared > 0) | (sizes >= 0)
-    return pa.table(
-        {
-            "id": np.concatenate(ids)[told],
-            "size": sizes[told],
-            "mark": marks[told],
-            "shared": shared[told].astype(np.int64),
-        }
-    )
+    shared = np.bincount(owners[common], minlength=starts[-1]).astype(np.int64)
+    counts = [shared[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
+    return table.select(["slice", "ids", "sizes", "marks", "shared"]).append_column("counts", pa.array(counts, pa.binary()))
+
+
+def _sum_slice(table: pa.Table) -> pa.Table:
+    """(id, size, mark, shared) of a slice's documents, from the counts of all fragments."""
+    parts = {name: table.column(name).to_pylist() for name in table.column_names}
+    join = lambda name: np.concatenate([np.frombuffer(x, np.int64) for x in parts[name]])
+    ids, at = np.unique(join("ids"), return_inverse=True)
+    shared = np.bincount(at, weights=join("counts"), minlength=len(ids)).astype(np.int64)
+    home = np.concatenate([np.frombuffer(x, np.int64) for x, known in zip(parts["ids"], parts["sizes"]) if known])
+    return pa.table({"id": home, "size": join("sizes"), "mark": join("marks"), "shared": shared[np.searchsorted(ids, home)] + join("shared")})
 
 
 def profile(docs: DataFrame, size: int = 5) -> DataFrame:
@@ -158,8 +158,9 @@ def profile(docs: DataFrame, size: int = 5) -> DataFrame:
     """
     fragments = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = docs.select("id", "text").mapInArrow(_deal(fragments, size), _PART)
-    counted = dealt.groupBy("fragment").applyInArrow(_count_fragment, "id long, size long, mark long, shared long")
-    whole = counted.groupBy("id").agg(F.max(F.struct("size", "mark")).alias("set"), F.sum("shared").alias("shared"))
+    counted = dealt.groupBy("fragment").applyInArrow(_count_fragment, _COUNTED)
+    summed = counted.groupBy("slice").applyInArrow(_sum_slice, "id long, size long, mark long, shared long")
+    whole = summed.groupBy("id").agg(F.max(F.struct("size", "mark")).alias("set"), F.sum("shared").alias("shared"))
     return whole.select("id", "set.size", "set.mark", "shared")
 
 
