@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_DEALT = "fragment int, rows binary, places binary, keys binary"
-_FIELDS = [("fragment", pa.int32()), ("rows", pa.binary()), ("places", pa.binary()), ("keys", pa.binary())]
+_DEALT = "fragment int, slice long, rows binary, places binary, keys binary"
+_MET = "slice long, rows binary, places binary"
+_FIELDS = [("fragment", pa.int32()), ("slice", pa.int64()), ("rows", pa.binary()), ("places", pa.binary()), ("keys", pa.binary())]
 _UNOWNED = -1
 
 
@@ -35,35 +36,48 @@ def _deal(find: Callable, fragments: int):
             begin = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
             length = np.diff(np.r_[begin, len(keys)])
             again = np.repeat(length > 1, length)
+            # Brings together what comes back for these rows.
+            name = int(keys.sum(dtype=np.uint64).astype(np.int64))
             parts = []
             if again.any():
                 home = int(keys[again][0] % np.uint64(fragments))
-                parts.append((home, rows[again].tobytes(), places[again].tobytes(), b""))
+                parts.append((home, name, rows[again].tobytes(), places[again].tobytes(), b""))
             rows, places, keys = rows[begin], np.where(length > 1, _UNOWNED, places[begin]).astype(np.int32), keys[begin]
             cuts = np.searchsorted(keys, np.arange(fragments, dtype=np.uint64) * np.uint64((1 << 64) // fragments))
             for k, (start, end) in enumerate(zip(cuts, [*cuts[1:], len(keys)])):
                 if start < end:
-                    parts.append((k, rows[start:end].tobytes(), places[start:end].tobytes(), keys[start:end].tobytes()))
+                    parts.append((k, name, rows[start:end].tobytes(), places[start:end].tobytes(), keys[start:end].tobytes()))
             yield _batch(parts)
 
     return deal
 
 
 def _meet(table: pa.Table) -> pa.Table:
-    """The occurrences within a fragment whose key has another occurrence, packed by row."""
-    parts = list(zip(*(table.column(c).to_pylist() for c in ("rows", "places", "keys"))))
-    join = lambda k, kind, pick: np.concatenate([np.zeros(0, kind), *(np.frombuffer(p[k], kind) for p in parts if pick(p))])
-    open_, settled = (lambda p: p[2]), (lambda p: not p[2])
-    rows, places, keys = join(0, np.int64, open_), join(1, np.int32, open_), join(2, np.uint64, open_)
+    """The occurrences within a fragment whose key has another occurrence, one row per slice and part."""
+    parts = [[np.frombuffer(x, kind) for x in table.column(c).to_pylist()] for c, kind in (("rows", np.int64), ("places", np.int32), ("keys", np.uint64))]
+    lengths = [len(k) for k in parts[2]]
+    keys = np.concatenate(parts[2])
     order = np.argsort(keys)
-    rows, places, keys = rows[order], places[order], keys[order]
-    same = keys[1:] == keys[:-1]
-    recurs = (np.r_[same, False] | np.r_[False, same])[: len(keys)] & (places != _UNOWNED)
-    rows = np.concatenate([rows[recurs], join(0, np.int64, settled)])
-    places = np.concatenate([places[recurs], join(1, np.int32, settled)])
+    same = keys[order][1:] == keys[order][:-1]
+    recurs = np.zeros(len(keys), bool)
+    recurs[order] = (np.r_[same, False] | np.r_[False, same])[: len(keys)]
+    out = []
+    for name, rows, places, size, found in zip(table.column("slice").to_pylist(), *parts[:2], lengths, np.split(recurs, np.cumsum(lengths)[:-1])):
+        # A part without keys was settled before.
+        pick = found & (places != _UNOWNED) if size else slice(None)
+        if len(rows[pick]):
+            out.append((name, rows[pick].tobytes(), places[pick].tobytes()))
+    names, rows, places = zip(*out) if out else ((), (), ())
+    return pa.table({"slice": pa.array(names, pa.int64()), "rows": pa.array(rows, pa.binary()), "places": pa.array(places, pa.binary())})
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """Each row's places, from all fragments."""
+    rows = np.concatenate([np.frombuffer(x, np.int64) for x in table.column("rows").to_pylist()])
+    places = np.concatenate([np.frombuffer(x, np.int32) for x in table.column("places").to_pylist()])
     order = np.argsort(rows, kind="stable")
     rows, places = rows[order], places[order]
-    begin = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]][: len(rows)])
+    begin = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
     lists = pa.ListArray.from_arrays(pa.array(np.r_[begin, len(rows)].astype(np.int32)), pa.array(places))
     return pa.table({"row": rows[begin], "places": lists})
 
@@ -75,5 +89,6 @@ def recurring_places(df: DataFrame, find: Callable) -> DataFrame:
     uint64) arrays. Places are not negative. Rows without a recurring key don't appear.
     """
     fragments = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = df.mapInArrow(_deal(find, fragments), _DEALT).groupBy("fragment").applyInArrow(_meet, "row long, places array<int>")
-    return met.groupBy("row").agg(F.collect_list("places").alias("places"))
+    met = df.mapInArrow(_deal(find, fragments), _DEALT).groupBy("fragment").applyInArrow(_meet, _MET)
+    gathered = met.groupBy("slice").applyInArrow(_gather, "row long, places array<int>")
+    return gathered.groupBy("row").agg(F.collect_list("places").alias("places"))
