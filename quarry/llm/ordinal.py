@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -121,7 +122,7 @@ def fit_weights(grade: np.ndarray, row: np.ndarray, feature: np.ndarray, value:
     return OrdinalModel(grades.tolist(), weights, point[k] + np.concatenate([[0], np.cumsum(np.exp(point[k + 1 :]))])[: len(grades) - 1])
 
 
-def fit_grades(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", text_column: str = "text", *, max_examples: int = 10_000, seed: int = 0) -> OrdinalModel:
+def fit_grades(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", text_column: str = "text", *, max_examples: int = 5_000, seed: int = 0) -> OrdinalModel:
     """Learn from ratings (id, grade) of documents; a higher grade is better.
 
     At most `max_examples` rated documents are used, drawn by a hash of the id; that bounds what the
@@ -131,11 +132,15 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", t
     chosen = rated.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(max_examples)
     # The choice has at most max_examples rows.
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null").join(F.broadcast(chosen), "id")
-    found = texts.select("grade", "text").mapInArrow(_sample_features, "grade int, feature array<int>, value array<float>").toPandas()
-    if found.grade.nunique() < 2:
+    found = texts.select("grade", "text").mapInArrow(_sample_features, "grade int, feature array<int>, value array<float>").toArrow()
+    grade, lengths = found["grade"].to_numpy(), found["feature"].combine_chunks().value_lengths().to_numpy()
+    if len(np.unique(grade)) < 2:
         raise ValueError("ratings of at least two grades are needed")
-    row = np.repeat(np.arange(len(found)), found.feature.map(len))
-    return fit_weights(found.grade.to_numpy(), row, np.concatenate(list(found.feature)), np.concatenate(list(found.value)))
+    feature, value = (pa.compute.list_flatten(found[name]).to_numpy() for name in ("feature", "value"))
+    del found
+    # A feature of a single example only tells that example apart.
+    common = np.bincount(feature, minlength=FEATURES)[feature] > 1
+    return fit_weights(grade, np.repeat(np.arange(len(grade)), lengths)[common], feature[common], value[common])
 
 
 def _score(model: OrdinalModel, text_column: str):
