@@ -74,9 +74,9 @@ def judge(texts: pa.Array) -> dict[str, object]:
 
     line_starts, _ = _lines(found, offsets)
     line_starts = np.unique(line_starts[line_starts < len(data)])
-    line_ends = np.append(line_starts[1:], len(data))
+    line_ends = np.append(line_starts[1:], len(data))[: len(line_starts)]
     # Without the line feed; a text's last line has none.
-    bare_ends = np.where(data[line_ends - 1] == 10, line_ends - 1, line_ends) if len(line_ends) else line_ends
+    bare_ends = line_ends - (data[line_ends - 1] == 10) if len(data) else line_ends
     line_owner = np.searchsorted(offsets, line_starts, "right") - 1
     word_cuts = np.searchsorted(found.starts, np.append(line_starts, len(data)))
     line_words = np.diff(word_cuts)

@@ -29,7 +29,7 @@ def with_slots(docs: DataFrame, id_column: str, text_column: str, slots: int = S
 def rebalance(slot_bytes: dict[int, int], shards: int, current: dict[int, int] | None = None, slots: int = SLOTS) -> dict[int, int]:
     """A new slot-to-shard map with even bytes per shard that moves few bytes from the current one.
 
-    Overfull shards give up slots that fit into their excess; those, and slots without a
+    Overfull shards give up slots as long as that brings them nearer to an even share; those, and slots without a
     shard, go to the emptiest shards, largest first. Works on the slots, never on the records.
     """
     placed, loads = {}, [0] * shards
@@ -42,7 +42,7 @@ def rebalance(slot_bytes: dict[int, int], shards: int, current: dict[int, int] |
             loads[shard] += slot_bytes.get(slot, 0)
     for slot in largest_first:
         size = slot_bytes.get(slot, 0)
-        if slot in placed and 0 < size <= loads[placed[slot]] - fair:
+        if slot in placed and 0 < size < 2 * (loads[placed[slot]] - fair):
             loads[placed.pop(slot)] -= size
     emptiest = [(load, shard) for shard, load in enumerate(loads)]
     heapq.heapify(emptiest)
@@ -50,6 +50,17 @@ def rebalance(slot_bytes: dict[int, int], shards: int, current: dict[int, int] |
         if slot not in placed:
             load, placed[slot] = heapq.heappop(emptiest)
             heapq.heappush(emptiest, (load + slot_bytes.get(slot, 0), placed[slot]))
+    loads = [load for load, _ in sorted(emptiest, key=lambda x: x[1])]
+    # Single moves from the fullest to the emptiest shard, until they differ by a thousandth or no move helps.
+    while (gap := max(loads) - min(loads)) > fair / 1000:
+        full, empty = loads.index(max(loads)), loads.index(min(loads))
+        movable = [s for s, shard in placed.items() if shard == full and 0 < slot_bytes.get(s, 0) < gap]
+        if not movable:
+            break
+        slot = min(movable, key=lambda s: (abs(slot_bytes[s] - gap / 2), s))
+        placed[slot] = empty
+        loads[full] -= slot_bytes[slot]
+        loads[empty] += slot_bytes[slot]
     return placed
 
 

@@ -8,6 +8,7 @@ Hashes depend only on the words, never on the batch or the machine.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -133,6 +134,9 @@ def inside_one_text(words: Words, n: int) -> np.ndarray:
 
 def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about `size` bytes of text; a longer text stands alone."""
+    # A worker serves many tasks; what earlier ones left in reference cycles would add up.
+    gc.collect()
+    pa.default_memory_pool().release_unused()
     lengths = text_bytes(batch.column(column))[1]
     start = 0
     while start < batch.num_rows:
