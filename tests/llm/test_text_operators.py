@@ -130,7 +130,7 @@ def test_archives_read_back_with_revisits(spark):
 
 
 def test_line_cleaning_measures_and_verdict(spark):
-    good = "\n".join(f"This is plain line number {k} with words enough." for k in range(12))
+    good = "\n".join(" ".join(f"Word{k}x{j}" for j in range(9)) + "." for k in range(12))
     menu = "\n".join(f"Home {k} | Shop {k} | About {k} | Help {k}" for k in range(12))
     rows = spark.createDataFrame([(1, good), (2, menu), (3, None), (4, good + "\n" + good)], "doc_id long, text string")
     found = {r["id"]: r for r in cleaning.clean_lines(rows).collect()}
