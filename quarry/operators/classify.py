@@ -138,7 +138,7 @@ def holdout_experiment(
     absent from training, and rows with a negative feature when ``skip_negative``),
     accuracy. The three counts add up to the input rows.
     """
-    rows = spread(prepared.select(label_col, features_col))
+    rows = prepared
     if skip_negative:
         negative = F.exists(vector_to_array(F.col(features_col)), lambda x: x < 0)
         rows = rows.withColumn("__negative", negative)
@@ -150,7 +150,7 @@ def holdout_experiment(
         usable = split.filter(~F.col("__negative"))
         train = usable.filter(F.col("__part") == "train").drop("__part", "__negative")
         test = usable.filter(F.col("__part") == "test").drop("__part", "__negative")
-        fitted = fit_classifier(train, learner, label_col, features_col)
+        fitted = fit_classifier(spread(train), learner, label_col, features_col)
         scored = fitted.scorer.transform(fitted.label_indexer.transform(test))
         totals = split.agg(
             F.count(F.lit(1)).alias("n_all"),
@@ -202,6 +202,10 @@ def fit_table_classifier(
     skip = set(key) | {label}
     numeric = numeric_columns(train, exclude=skip)
     symbolic = [] if drop_strings else symbolic_columns(train, exclude=skip)
+    present = train.agg(*(F.count(c).alias(c) for c in numeric + symbolic)).first().asDict() if numeric or symbolic else {}
+    if empty := [c for c, n in present.items() if not n]:
+        log.warning("left out columns without any value: %s", ", ".join(empty))
+    numeric, symbolic = ([c for c in columns if present[c]] for columns in (numeric, symbolic))
     if not numeric and not symbolic:
         raise ValueError("no feature column is left")
     filler = MissingValueImputer().fit(train.select(*numeric, *symbolic))
@@ -231,5 +235,5 @@ def evaluate_table_classifier(
         F.col("__label_text").alias("label"), F.col(PREDICTED_LABEL).alias("predicted")
     )
     skipped = labelled.filter(~seen | F.col("__label_text").isNull()).count()
-    log.info("skipped %d test rows with a null label or one absent from training", skipped)
+    log.warning("skipped %d test rows with a null label or one absent from training", skipped)
     return scored, skipped

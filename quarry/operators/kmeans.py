@@ -41,6 +41,7 @@ from quarry.functions import batched as B
 from quarry.functions import distances as D
 from quarry.functions.roles import unique_name
 from quarry.functions.vectors import as_array
+from quarry.operators.tables import with_draw
 from quarry.session import spread
 
 Centers = list[list[float]]
@@ -53,7 +54,7 @@ def sample_centers(df: DataFrame, k: int, seed: int, features_col: str = "featur
     and only those are merged.
     """
     draw = unique_name(df, "draw")
-    return df.withColumn(draw, F.rand(seed)).orderBy(draw).limit(int(k)).drop(draw)
+    return with_draw(df, draw, seed).orderBy(draw).limit(int(k)).drop(draw)
 
 
 def center_distances(
@@ -261,7 +262,7 @@ class MetricKMeans(Estimator, _MetricKMeansParams, DefaultParamsReadable, Defaul
         if self.isSet(self.initialCenters):
             initial = self.getOrDefault(self.initialCenters)
         else:
-            drawn = sample_centers(dataset.select(features), self.getOrDefault(self.k), self.getSeed(), features)
+            drawn = sample_centers(dataset, self.getOrDefault(self.k), self.getSeed(), features).select(features)
             initial = [r[0] for r in drawn.select(as_array(drawn, features)).collect()]
         run = fit_centers(
             dataset, initial, self.getOrDefault(self.distanceName), self.getOrDefault(self.epsilon),

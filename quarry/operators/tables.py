@@ -43,6 +43,7 @@ def drop_numeric(df: DataFrame) -> DataFrame:
 
 
 def select_attributes(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Exactly the named columns, in that order; a name that the table lacks is an error."""
     return df.select(*names)
 
 
@@ -117,9 +118,24 @@ def update_attribute(df: DataFrame, column: str, condition: Column, value: Any)
     return df.withColumn(column, F.when(condition, new_value).otherwise(F.col(column)))
 
 
+def with_draw(df: DataFrame, draw_col: str, seed: int) -> DataFrame:
+    """Add a number in [0, 1) to every row that depends on the row and the seed only.
+
+    Equal rows are numbered and drawn separately, so a table gives the same draws on
+    any cluster and in any partitioning. Tables should carry a key: rows that are equal in
+    all columns meet in one task.
+    """
+    row_col, copy_col = unique_name(df, "row"), unique_name(df, "copy")
+    hashed = df.withColumn(row_col, F.xxhash64(*df.columns))
+    numbered = hashed.withColumn(copy_col, F.row_number().over(Window.partitionBy(row_col).orderBy(row_col)))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_col, copy_col), 11) / F.lit(float(1 << 53))
+    return numbered.withColumn(draw_col, draw).drop(row_col, copy_col)
+
+
 def sample_rows(df: DataFrame, fraction: float, seed: int = 10) -> DataFrame:
-    """Bernoulli sample without replacement; the same seed and input give the same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample without replacement; the same seed and input give the same rows on any cluster."""
+    draw_col = unique_name(df, "draw")
+    return with_draw(df, draw_col, seed).filter(F.col(draw_col) < fraction).drop(draw_col)
 
 
 def train_test_split(
@@ -131,8 +147,7 @@ def train_test_split(
 ) -> DataFrame:
     """Label every row with one part, drawn with the given weights, in one pass.
 
-    Unlike ``randomSplit`` this does not sort partitions or rescan the input once
-    per part; each row's draw comes from a seeded per-partition generator.
+    Each row's draw depends on the row and the seed only, not on how the table is partitioned.
     """
     if len(weights) != len(names) or not weights:
         raise ValueError("weights and names must have the same, non-zero length")
@@ -140,7 +155,7 @@ def train_test_split(
     if total <= 0 or any(w < 0 for w in weights):
         raise ValueError("weights must be non-negative with a positive sum")
     draw_col = unique_name(df, "draw")
-    drawn = df.withColumn(draw_col, F.rand(seed))
+    drawn = with_draw(df, draw_col, seed)
     part = F.lit(names[-1])
     bound = 0.0
     bounds = []

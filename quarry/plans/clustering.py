@@ -306,5 +306,7 @@ def assignments_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     loaded = spark.read.schema(schema).json(f"{path}/assignments")
-    spark.read.schema("cluster int, dim int, value double").json(f"{path}/centers")
+    restored = spark.read.schema("cluster int, dim int, value double").json(f"{path}/centers")
+    if not restored.exceptAll(centers).isEmpty() or not centers.exceptAll(restored).isEmpty():
+        raise ValueError("the centres read back differ from those saved")
     return _arrays(loaded, ["exam_id", "prediction"]).select("exam_id", "features", "prediction")

@@ -25,6 +25,12 @@ def drop_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.drop_numeric(read_table(spark, data_dir, "heart_exams"))
 
 
+def select_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight connection attributes that are mined for associations, in their order."""
+    names = ["protocol_type", "service", "flag", "land", "logged_in", "is_host_login", "is_guest_login", "class"]
+    return T.select_attributes(read_table(spark, data_dir, "connections"), names)
+
+
 def rows_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connections at positions 1, 2, 22 and 100 in conn_id order."""
     return T.rows_at(read_table(spark, data_dir, "connections"), START_POSITIONS, ["conn_id"])
