@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quarry.llm import words
 
 SAMPLED_STEPS = 3
-SLICE = 2 << 20
+SLICE = 1 << 20
 #: Benchmark text that is sent to the workers at once; a larger benchmark takes several passes.
 PART_BYTES = 16 << 20
 LONGEST_RUN = 3

@@ -25,7 +25,7 @@ from quarry.llm import words
 BUCKETS = 1 << 18
 _SHAPES = 256
 FEATURES = BUCKETS + _SHAPES + 1
-SLICE = 2 << 20
+SLICE = 1 << 20
 STEM_BYTES = 6
 #: A feature that every word has counts this much.
 SCALE = 10.0

@@ -8,6 +8,7 @@ Hashes depend only on the words, never on the batch or the machine.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -132,14 +133,24 @@ def inside_one_text(words: Words, n: int) -> np.ndarray:
     return np.arange(size) + n <= last
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about `size` bytes of text; a longer text stands alone."""
-    # A worker serves many tasks; what earlier ones left in reference cycles would add up.
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    A worker serves many tasks. Reference cycles and free heap that each leaves would add up.
+    """
     gc.collect()
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about `size` bytes of text; a longer text stands alone."""
+    release_memory()
     lengths = text_bytes(batch.column(column))[1]
     start = 0
     while start < batch.num_rows:
         end = max(start + 1, int(np.searchsorted(lengths, lengths[start] + size, "right")) - 1)
         yield batch.slice(start, end - start)
         start = end
+    release_memory()
