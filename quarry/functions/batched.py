@@ -3,8 +3,7 @@
 Distances from every row to every centre are dense linear algebra; as
 built-in higher-order array functions they run interpreted, one lambda call
 per component. Here a batch of feature arrays arrives as one Arrow list
-array, is flattened into an (n, d) NumPy matrix without a per-row loop, and
-distances are computed in blocks. Only the feature column crosses into
+array, is flattened into an (n, d) NumPy matrix without a per-row loop. Only the feature column crosses into
 Python; other columns stay in the JVM.
 
 * ``nearest_udf``: index of the nearest centre (lowest index on ties);
@@ -32,11 +31,6 @@ from quarry.functions.distances import CHEBYSHEV, EUCLIDEAN, MANHATTAN, SQUARED_
 # this package (on a cluster it may still be shipped with --py-files).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Elements of the (rows, centres, dims) difference block computed at once.
-BLOCK_ELEMENTS = 2_000_000
-# Largest k * d accumulated dimension by dimension (one NumPy call per pair).
-LOOP_LIMIT = 50_000
-
 PARTIAL_SCHEMA = "cluster int, n bigint, sums array<double>"
 
 
@@ -58,17 +52,12 @@ def matrix(values: pa.Array, dim: int) -> np.ndarray:
 def distances(x: np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
     """(n, k) distances; Euclidean is returned squared when ``name`` is squared_euclidean.
 
-    For moderate k * d the rows are transposed and each distance is accumulated
-    one dimension at a time over contiguous columns, left to right (the order of
-    the SQL expressions); very wide cases fall back to blocks of the full
-    (rows, centres, dims) difference.
+    The rows are transposed and each distance is accumulated one dimension at a
+    time over contiguous columns, left to right (the order of the SQL expressions).
     """
     if name not in (EUCLIDEAN, SQUARED_EUCLIDEAN, MANHATTAN, CHEBYSHEV):
         raise ValueError(f"unknown distance {name!r}")
-    if centers.shape[0] * centers.shape[1] <= LOOP_LIMIT:
-        out = _by_dimension(x, centers, name)
-    else:
-        out = _by_block(x, centers, name)
+    out = _by_dimension(x, centers, name)
     if name == EUCLIDEAN:
         np.sqrt(out, out=out)
     return out
@@ -96,21 +85,6 @@ def _by_dimension(x: np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
     return out.T
 
 
-def _by_block(x: np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
-    n, k = x.shape[0], centers.shape[0]
-    out = np.empty((n, k))
-    step = max(1, BLOCK_ELEMENTS // max(1, k * centers.shape[1]))
-    for start in range(0, n, step):
-        diff = x[start:start + step, None, :] - centers[None, :, :]
-        if name in (EUCLIDEAN, SQUARED_EUCLIDEAN):
-            out[start:start + step] = np.einsum("ijk,ijk->ij", diff, diff)
-        elif name == MANHATTAN:
-            out[start:start + step] = np.abs(diff).sum(axis=2)
-        else:
-            out[start:start + step] = np.abs(diff).max(axis=2) if centers.shape[1] else 0.0
-    return out
-
-
 def nearest(x: np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
     """Index of the nearest centre per row; ``argmin`` keeps the lowest index on ties."""
     if x.shape[0] == 0:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.roles import unique_name
+
 RULE_SCHEMA = T.StructType(
     [
         T.StructField("antecedent", T.ArrayType(T.StringType())),
@@ -23,10 +25,6 @@ RULE_SCHEMA = T.StructType(
     ]
 )
 
-# Rule tables up to this many rows are applied as one array literal inside the
-# plan (no shuffle); larger ones are applied with a join on items.
-MAX_INLINE_RULES = 20_000
-
 
 def fit_fpgrowth(
     baskets: DataFrame, min_support: float, min_confidence: float = 0.8, items_col: str = "features"
@@ -54,60 +52,39 @@ def association_rules(model: FPGrowthModel) -> DataFrame:
 
 
 def predict_consequents(
-    baskets: DataFrame,
-    rules: DataFrame,
-    items_col: str = "items",
-    output_col: str = "prediction",
-    max_inline_rules: int = MAX_INLINE_RULES,
+    baskets: DataFrame, rules: DataFrame, items_col: str = "items", output_col: str = "prediction"
 ) -> DataFrame:
     """Per basket, the distinct consequents of rules whose antecedent it holds,
-    minus its own items, sorted by code point (empty when none)."""
-    n_rules = rules.count()
-    if n_rules <= max_inline_rules:
-        return _predict_inline(baskets, rules, items_col, output_col)
-    return _predict_by_join(baskets, rules, items_col, output_col)
-
-
-def _predict_inline(baskets: DataFrame, rules: DataFrame, items_col: str, output_col: str) -> DataFrame:
-    pairs = rules.select("antecedent", "consequent").collect()
-    items = F.col(items_col)
-    if not pairs:
-        return baskets.withColumn(output_col, F.array().cast("array<string>"))
-    literal = F.array(
-        *[
-            F.struct(
-                F.array(*[F.lit(a) for a in r["antecedent"]]).cast("array<string>").alias("a"),
-                F.lit(r["consequent"]).alias("c"),
-            )
-            for r in pairs
-        ]
-    )
-    matched = F.filter(literal, lambda r: F.size(F.array_except(r["a"], items)) == 0)
-    suggested = F.array_except(F.transform(matched, lambda r: r["c"]), items)
-    return baskets.withColumn(output_col, F.array_sort(suggested))
-
-
-def _predict_by_join(baskets: DataFrame, rules: DataFrame, items_col: str, output_col: str) -> DataFrame:
-    row_id = "__basket_row"
-    rule_id = "__rule"
-    keyed = baskets.withColumn(row_id, F.monotonically_increasing_id())
-    rule_items = (
-        rules.select("antecedent", "consequent")
-        .withColumn(rule_id, F.monotonically_increasing_id())
-        .select(rule_id, "consequent", F.size("antecedent").alias("need"), F.explode("antecedent").alias("item"))
+    minus its own items, sorted by code point (empty when none, null for a null basket).
+
+    Each rule waits at the rarest item of its antecedent, so very common items meet
+    only the rules that consist of them. Equal baskets are worked out once.
+    """
+    basket_col = unique_name(baskets, "basket")
+    suggested_col = unique_name(baskets, "suggested")
+    basket = F.col(basket_col)
+    kinds = baskets.select(F.col(items_col).alias(basket_col)).distinct()
+    held = kinds.select(basket_col, F.explode(F.array_distinct(basket)).alias("item"))
+    frequency = held.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    waiting = (
+        rules.select("antecedent", "consequent", F.explode("antecedent").alias("item"))
+        .join(frequency, "item")
+        .groupBy("antecedent", "consequent")
+        .agg(F.min(F.struct("n", "item")).alias("rarest"))
+        .groupBy("rarest.item")
+        .agg(F.collect_list(F.struct("antecedent", "consequent")).alias("rules"))
     )
-    basket_items = keyed.select(row_id, F.explode(F.array_distinct(items_col)).alias("item"))
-    hits = (
-        basket_items.join(rule_items, "item")
-        .groupBy(row_id, rule_id)
-        .agg(F.count(F.lit(1)).alias("have"), F.first("need").alias("need"), F.first("consequent").alias("c"))
-        .filter(F.col("have") == F.col("need"))
-        .groupBy(row_id)
-        .agg(F.collect_set("c").alias("__suggested"))
+    met = F.filter("rules", lambda r: F.size(F.array_except(r["antecedent"], basket)) == 0)
+    suggested = (
+        held.join(waiting, "item")
+        .select(basket_col, F.transform(met, lambda r: r["consequent"]).alias("found"))
+        .groupBy(basket_col)
+        .agg(F.flatten(F.collect_list("found")).alias(suggested_col))
     )
-    joined = keyed.join(hits, row_id, "left")
-    suggested = F.array_except(F.coalesce(F.col("__suggested"), F.array().cast("array<string>")), F.col(items_col))
-    return joined.withColumn(output_col, F.array_sort(suggested)).drop(row_id, "__suggested")
+    none = F.array().cast("array<string>")
+    new = F.array_except(F.coalesce(F.col(suggested_col), none), F.col(items_col))
+    joined = baskets.join(suggested, F.col(items_col) == basket, "left")
+    return joined.withColumn(output_col, F.array_sort(new)).drop(basket_col, suggested_col)
 
 
 def save_rules(rules: DataFrame, path: str) -> None:

@@ -64,17 +64,10 @@ def index_categories(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     return counts.select("column", "value", (F.row_number().over(order) - 1).cast("int").alias("index"), "count")
 
 
-def category_labels(df: DataFrame, columns: Sequence[str], min_count: int | None = None) -> dict[str, list[str]]:
-    """Ordered vocabulary per column (collected: one entry per distinct value).
-
-    With ``min_count``, values held by fewer rows are left out before anything
-    is collected, which bounds the vocabulary when rare values keep appearing.
-    """
+def category_labels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Ordered vocabulary per column (collected: one entry per distinct value)."""
     labels: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
-    counts = category_counts(df, columns)
-    if min_count is not None:
-        counts = counts.filter(F.col("count") >= F.lit(int(min_count)))
-    for row in counts.collect():
+    for row in category_counts(df, columns).collect():
         labels[row["column"]].append((-row["count"], row["value"]))
     # Python compares str by code point, as the index order requires.
     return {c: [v for _, v in sorted(pairs)] for c, pairs in labels.items()}
@@ -136,14 +129,11 @@ def fit_vector_encoder(
     symbolic_first: bool,
     unseen: str = "error",
     output_col: str = "features",
-    min_count: int | None = None,
 ) -> PipelineModel:
     """Fit one-hot vocabularies on ``df`` and return the encoding pipeline.
 
     ``unseen="zeros"`` encodes a value absent in training as an all-zero block of
-    the same width; ``unseen="error"`` raises instead. By default every distinct
-    value gets a slot; ``min_count`` keeps only values held by at least that many
-    rows, and the others are encoded like unseen values (use with ``unseen="zeros"``).
+    the same width; ``unseen="error"`` raises instead. Every distinct value gets a slot.
     """
     if unseen not in ("error", "zeros"):
         raise ValueError("unseen must be 'error' or 'zeros'")
@@ -153,7 +143,7 @@ def fit_vector_encoder(
     stages: list = []
     onehot_cols: list[str] = []
     if symbolic:
-        labels = category_labels(df, symbolic, min_count)
+        labels = category_labels(df, symbolic)
         index_cols = [c + INDEX_SUFFIX for c in symbolic]
         onehot_cols = [c + ONEHOT_SUFFIX for c in symbolic]
         # One indexer per column: a multi-column model built from arrays pads

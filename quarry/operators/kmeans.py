@@ -24,7 +24,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import ClusteringEvaluator
@@ -88,31 +87,12 @@ def assign(
     return df.withColumn(prediction_col, B.nearest_udf(as_array(df, features_col), centers, distance))
 
 
-# Partial rows (tasks x clusters x (dims + 2) values) summed on the driver
-# without a shuffle when they hold at most this many values; larger ones are
-# added up by a grouped aggregation on the cluster.
-DIRECT_PARTIAL_VALUES = 4_000_000
-
-
-def _partials_fit_driver(data: DataFrame, k: int, dim: int) -> bool:
-    return data.rdd.getNumPartitions() * k * (dim + 2) <= DIRECT_PARTIAL_VALUES
-
-
 def _pass_stats(data: DataFrame, centers: Centers, distance: str) -> dict[int, tuple[int, list[float]]]:
     """Counts and component sums per cluster for one assignment pass.
 
-    Each task reduces its rows to one (count, sums) row per cluster. Those
-    partial rows are summed on the driver when their size is within
-    DIRECT_PARTIAL_VALUES, else by a grouped aggregation that returns k rows.
+    Each task reduces its rows to one (count, sums) row per cluster, and the cluster adds those up.
     """
-    k, dim = len(centers), len(centers[0])
     partial = data.mapInArrow(B.partial_sums(centers, distance), B.PARTIAL_SCHEMA)
-    if _partials_fit_driver(data, k, dim):
-        totals: dict[int, tuple[int, np.ndarray]] = {}
-        for r in partial.collect():
-            n, sums = totals.get(r["cluster"], (0, np.zeros(dim)))
-            totals[r["cluster"]] = (n + r["n"], sums + np.asarray(r["sums"], dtype=np.float64))
-        return {int(j): (int(n), [float(v) for v in sums]) for j, (n, sums) in totals.items()}
     stats = partial.groupBy("cluster").agg(
         F.sum("n").alias("n"), Summarizer.sum(array_to_vector(F.col("sums"))).alias("s")
     )
@@ -120,13 +100,7 @@ def _pass_stats(data: DataFrame, centers: Centers, distance: str) -> dict[int, t
 
 
 def _pass_counts(data: DataFrame, centers: Centers, distance: str) -> dict[int, int]:
-    k = len(centers)
     partial = data.mapInArrow(B.partial_sums(centers, distance, with_sums=False), B.PARTIAL_SCHEMA)
-    if _partials_fit_driver(data, k, 0):
-        counts: dict[int, int] = {}
-        for r in partial.select("cluster", "n").collect():
-            counts[int(r["cluster"])] = counts.get(int(r["cluster"]), 0) + int(r["n"])
-        return counts
     grouped = partial.groupBy("cluster").agg(F.sum("n").alias("n"))
     return {int(r["cluster"]): int(r["n"]) for r in grouped.collect()}
 

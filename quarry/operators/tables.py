@@ -8,14 +8,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions.roles import numeric_columns, role_of, symbolic_columns, unique_name
 
-# Deepest position still fetched with one distributed top-k; deeper positions are
-# numbered inside key ranges instead, so no single task sees the whole table.
-SHALLOW_POSITION_LIMIT = 100_000
-
 
 def table_profile(df: DataFrame) -> DataFrame:
     """Row count plus each column's position, name, type and role (one row per column)."""
@@ -60,57 +55,52 @@ def rows_at(
 ) -> DataFrame:
     """Rows at zero-based positions of ``df`` ordered by ``order_by``.
 
-    The order must be total up to equal rows. Shallow positions come from one
-    top-k; deep ones from counting rows per range of the first key and numbering
-    only inside the ranges that hold a wanted position.
+    The order must be total up to equal rows. Rows are counted per range of the whole
+    sort key, and only the ranges that hold a wanted position are numbered, so no
+    task sees the whole table. Keys may be of any type that Spark can order.
     """
     wanted = sorted({int(p) for p in positions if int(p) >= 0})
+    nothing = df.limit(0).select(F.lit(0).cast("bigint").alias(position_col), *df.columns)
     if not wanted:
-        return df.limit(0).select(F.lit(0).cast("bigint").alias(position_col), *df.columns)
-    if wanted[-1] < SHALLOW_POSITION_LIMIT:
-        head = df.orderBy(*order_by).limit(wanted[-1] + 1)
-        numbered = head.withColumn(
-            position_col, (F.row_number().over(Window.orderBy(*order_by)) - 1).cast("bigint")
-        )
-        return numbered.filter(F.col(position_col).isin(wanted)).select(position_col, *df.columns)
-    return _rows_at_by_ranges(df, wanted, order_by, position_col)
-
-
-def _rows_at_by_ranges(
-    df: DataFrame, wanted: list[int], order_by: Sequence[str], position_col: str
-) -> DataFrame:
-    first = order_by[0]
-    n_ranges = max(2, df.sparkSession.sparkContext.defaultParallelism * 4)
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = sorted(set(df.approxQuantile(first, probs, 0.001)))
-    bucket_col = unique_name(df, "range")
-    bucket = F.lit(len(cuts))
-    for i in reversed(range(len(cuts))):
-        bucket = F.when(F.col(first) < F.lit(cuts[i]), F.lit(i)).otherwise(bucket)
-    bucket = F.when(F.col(first).isNull(), F.lit(-1)).otherwise(bucket)
-    keyed = df.withColumn(bucket_col, bucket)
-    sizes = sorted((r[0], r[1]) for r in keyed.groupBy(bucket_col).count().collect())
-    offsets: dict[int, int] = {}
+        return nothing
+    range_col = unique_name(df, "range")
+    keyed = df.withColumn(range_col, _range_number(F.struct(*order_by), _range_borders(df, order_by)))
+    starts: dict[int, int] = {}
     start = 0
-    hits: dict[int, int] = {}
-    for b, size in sizes:
-        offsets[b] = start
-        for p in wanted:
-            if start <= p < start + size:
-                hits[b] = start
+    for number, size in sorted(map(tuple, keyed.groupBy(range_col).count().collect())):
+        if any(start <= p < start + size for p in wanted):
+            starts[number] = start
         start += size
-    if not hits:
-        return df.limit(0).select(F.lit(0).cast("bigint").alias(position_col), *df.columns)
-    offset_expr = F.lit(0)
-    for b, off in hits.items():
-        offset_expr = F.when(F.col(bucket_col) == b, F.lit(off)).otherwise(offset_expr)
-    within = Window.partitionBy(bucket_col).orderBy(*order_by)
-    numbered = keyed.filter(F.col(bucket_col).isin(list(hits))).withColumn(
-        position_col, (F.row_number().over(within) - 1 + offset_expr).cast("bigint")
+    if not starts:
+        return nothing
+    offset = F.element_at(F.create_map(*[F.lit(x) for pair in starts.items() for x in pair]), F.col(range_col))
+    within = Window.partitionBy(range_col).orderBy(*order_by)
+    numbered = keyed.filter(F.col(range_col).isin(list(starts))).withColumn(
+        position_col, (F.row_number().over(within) - 1 + offset).cast("bigint")
     )
     return numbered.filter(F.col(position_col).isin(wanted)).select(position_col, *df.columns)
 
 
+def _range_borders(df: DataFrame, order_by: Sequence[str]) -> list[Column]:
+    """Sort keys of a few random rows, in order; any choice gives right positions."""
+    n = df.sparkSession.sparkContext.defaultParallelism * 4
+    keys = df.select(*order_by)
+    drawn = keys.orderBy(F.rand(7)).limit(n).distinct().orderBy(*order_by).collect()
+    return [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, keys.schema.fields)]) for row in drawn
+    ]
+
+
+def _range_number(key: Column, borders: list[Column], first: int = 0) -> Column:
+    """How many of the sorted borders are not above the key, by binary search."""
+    if not borders:
+        return F.lit(first)
+    middle = len(borders) // 2
+    return F.when(key < borders[middle], _range_number(key, borders[:middle], first)).otherwise(
+        _range_number(key, borders[middle + 1 :], first + middle + 1)
+    )
+
+
 def update_attribute(df: DataFrame, column: str, condition: Column, value: Any) -> DataFrame:
     """Replace ``column`` with ``value`` where ``condition`` holds; the type is kept."""
     data_type = df.schema[column].dataType
@@ -204,8 +194,3 @@ def replicate_then_distinct(df: DataFrame, n: int = 5) -> DataFrame:
         F.coalesce("n_replicated", F.lit(0).cast("bigint")).alias("n_replicated"),
         "n_distinct",
     )
-
-
-def empty_like(df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-    spark = df.sparkSession
-    return spark.createDataFrame([], schema or df.schema)

@@ -61,15 +61,6 @@ def test_fit_matches_brute_force(points, name, keep_last):
     assert [run.sizes.get(j, 0) for j in range(3)] == sizes.tolist()
 
 
-def test_grouped_and_direct_sums_agree(points, monkeypatch):
-    x, df = points
-    start = x[[1, 2, 100]].tolist()
-    direct = K.fit_centers(df, start, "manhattan", 1e-4, 4)
-    monkeypatch.setattr(K, "DIRECT_PARTIAL_VALUES", 0)
-    grouped = K.fit_centers(df, start, "manhattan", 1e-4, 4)
-    assert np.allclose(direct.centers, grouped.centers, atol=1e-12) and direct.sizes == grouped.sizes
-
-
 def test_zero_iterations_and_empty_cluster(points):
     x, df = points
     start = [[0.0, 0.0, 0.0], [0.0, 0.0, 0.0], [1000.0, 1000.0, 1000.0]]
@@ -125,11 +116,11 @@ def test_silhouette_and_contains(spark, points):
 
 
 @pytest.mark.parametrize("name", ["euclidean", "squared_euclidean", "manhattan", "chebyshev"])
-def test_kernel_paths_agree(name):
+def test_kernel_matches_whole_differences(name):
     rng = np.random.default_rng(11)
     x = rng.normal(size=(500, 7))
     c = rng.normal(size=(4, 7))
-    by_dimension = B._by_dimension(x, c, name)
-    by_block = B._by_block(x, c, name)
-    assert np.allclose(by_dimension, by_block, rtol=1e-12, atol=1e-12)
-    assert B.distances(x, c, name).shape == (500, 4)
+    apart = np.abs(x[:, None] - c[None])
+    squared = (apart**2).sum(2)
+    want = {"euclidean": np.sqrt(squared), "squared_euclidean": squared, "manhattan": apart.sum(2), "chebyshev": apart.max(2)}
+    assert np.allclose(B.distances(x, c, name), want[name], rtol=1e-12, atol=1e-12)

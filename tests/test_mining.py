@@ -77,14 +77,19 @@ def test_itemsets_and_rules_match_brute_force(spark):
     assert set(rules) == expected
 
 
-def test_inline_and_join_predictions_agree(spark):
+def test_predictions_match_every_rule_tried_on_every_basket(spark):
     df = spark.createDataFrame(RECEIPTS, "id bigint, a string, b string, c string, d string")
     baskets = baskets_from_strings(df, ["a", "b", "c", "d"], ["id"], output_col="items")
     rules = A.association_rules(A.fit_fpgrowth(baskets, 0.2, 0.1, "items"))
-    inline = sorted((r["id"], tuple(r["prediction"])) for r in A.predict_consequents(baskets, rules).collect())
-    joined = sorted((r["id"], tuple(r["prediction"])) for r in A.predict_consequents(baskets, rules, max_inline_rules=0).collect())
-    assert inline == joined
-    assert len(inline) == len(RECEIPTS)
+    known = rules.collect()
+    got = {r["id"]: r["prediction"] for r in A.predict_consequents(baskets, rules).collect()}
+    want = {}
+    for r in baskets.collect():
+        items = set(r["items"])
+        want[r["id"]] = sorted({k["consequent"] for k in known if set(k["antecedent"]) <= items} - items)
+    assert got == want and any(want.values())
+    without_rules = A.predict_consequents(baskets, rules.limit(0)).collect()
+    assert len(without_rules) == len(RECEIPTS) and all(r["prediction"] == [] for r in without_rules)
 
 
 def test_rules_round_trip(spark, tmp_path):

@@ -91,12 +91,3 @@ def test_densify_moves_column_last(spark):
     out = densify_vectors(df)
     assert out.columns == ["id", "features"]
     assert list(out.select(vector_to_array(F.col("features"))).first()[0]) == [0.0, 2.0, 0.0]
-
-
-def test_min_count_bounds_the_vocabulary(spark):
-    df = spark.createDataFrame(
-        [(1, "a"), (2, "a"), (3, "b"), (4, "b"), (5, "rare1"), (6, "rare2")], "id bigint, s string"
-    )
-    encoder = E.fit_vector_encoder(df, [], ["s"], symbolic_first=True, unseen="zeros", min_count=2)
-    got = _arrays(E.encode(encoder, df, ["id"]))
-    assert got == {1: [1.0, 0.0], 2: [1.0, 0.0], 3: [0.0, 1.0], 4: [0.0, 1.0], 5: [0.0, 0.0], 6: [0.0, 0.0]}

@@ -40,13 +40,17 @@ def test_rows_at_counts_repeats_and_skips_missing_positions(spark):
     assert got == {0: 1, 1: 1, 2: 2, 4: 4}
 
 
-def test_rows_at_deep_positions_match_shallow(spark, monkeypatch):
+def test_rows_at_takes_any_key_type_and_repeated_keys(spark):
     df = spark.range(0, 2000).select((F.col("id") * 7 % 2000).alias("k"), F.lit("v").alias("v"))
     wanted = [0, 5, 999, 1500, 1999, 2500]
-    shallow = sorted(tuple(r) for r in T.rows_at(df, wanted, ["k"]).collect())
-    monkeypatch.setattr(T, "SHALLOW_POSITION_LIMIT", 1)
-    deep = sorted(tuple(r) for r in T.rows_at(df, wanted, ["k"]).collect())
-    assert shallow == deep == [(p, p, "v") for p in wanted if p < 2000]
+    assert sorted(map(tuple, T.rows_at(df, wanted, ["k"]).collect())) == [(p, p, "v") for p in wanted if p < 2000]
+    # A third of the rows share one string key, and some have none.
+    text = F.when(F.col("k") % 3 == 0, "same").when(F.col("k") % 50 == 1, None).otherwise(F.col("k").cast("string"))
+    named = df.select(text.alias("s"), "k")
+    in_order = sorted(map(tuple, named.collect()), key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    got = {r["position"]: (r["s"], r["k"]) for r in T.rows_at(named, wanted, ["s", "k"]).collect()}
+    assert got == {p: in_order[p] for p in wanted if p < 2000}
+    assert T.rows_at(df.limit(0), wanted, ["k"]).count() == 0
 
 
 def test_update_attribute_keeps_type_and_other_values(spark):
