@@ -39,11 +39,10 @@ def _sums(flags: np.ndarray, cuts: np.ndarray) -> np.ndarray:
 
 
 def _repeats(owner: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(has a twin in the same text, is a later twin) for each key."""
-    # 40 bits of key beside the text's number: texts are compared within themselves only.
-    joined = keys >> np.uint64(24) | owner.astype(np.uint64) << np.uint64(40)
-    order = np.argsort(joined, kind="stable")
-    same = joined[order][1:] == joined[order][:-1]
+    """(has a twin in the same text, is a later twin) for each key; owners must ascend."""
+    # The stable sort leaves equal keys in order of their texts, so twins are neighbours.
+    order = np.argsort(keys, kind="stable")
+    same = (keys[order][1:] == keys[order][:-1]) & (owner[order][1:] == owner[order][:-1])
     twin, later = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
     later[order[1:][same]] = True
     twin[order[1:][same]] = True

@@ -138,6 +138,14 @@ def test_line_cleaning_measures_and_verdict(spark):
     assert found[1]["text"] == good and found[2]["text"] == "" and found[4]["n_dup_lines"] == 12
 
 
+def test_lines_and_windows_with_similar_hashes_are_no_repeats(spark):
+    # Words made up so that the hashes of both lines, and of both windows, begin with the same 40 bits.
+    lines, windows = "w2537751\nw2934462", "w776505 b c w2446438 b c"
+    rows = spark.createDataFrame([(1, lines), (2, windows), (3, windows + " w776505 b c"), (4, lines + "\nw2537751")], "doc_id long, text string")
+    found = {r["id"]: (r["n_dup_lines"], r["n_repeat_words"]) for r in cleaning.clean_lines(rows).collect()}
+    assert found == {1: (0, 0), 2: (0, 0), 3: (0, 6), 4: (1, 0)}
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(5)
     say = lambda syllables: " ".join("".join(rng.choices(syllables, k=2)) for _ in range(60))
