@@ -7,14 +7,16 @@ allowed edits must. They are compared by locality-sensitive hashing:
 * The CGK embedding walks over a sequence of words and repeats a word or moves on, as
   random bits tell that depend on the word and the step. Two sequences a few edits apart soon walk
   in step again, so a small edit distance becomes a small Hamming distance.
-* A signature samples a few steps of the walk. Sequences that agree in one of many
-  independent signatures are compared exactly, by edit distance over words.
+* A signature samples a few steps of the walk. Walks drift apart over many edits, so a long item is
+  signed in pieces. Where a piece agrees in one of many independent signatures, the whole item is
+  compared exactly, by edit distance over words.
 
 Case and ASCII punctuation don't count.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,6 +32,9 @@ SLICE = 1 << 20
 #: Benchmark text that is sent to the workers at once; a larger benchmark takes several passes.
 PART_BYTES = 16 << 20
 LONGEST_RUN = 3
+#: Longest piece of an item that is signed as one.
+PIECE_WORDS = 60
+LEAST_SIGNATURES = 32
 
 
 def signatures(sequences: np.ndarray, lengths: np.ndarray, repeats: int) -> np.ndarray:
@@ -70,12 +75,18 @@ def edits_within(item: np.ndarray, text: np.ndarray) -> int:
 
 @dataclass
 class Items:
-    """Benchmark items prepared for search: words, runs that any near copy shares, and signatures."""
+    """Benchmark items prepared for search: words, runs that any near copy shares, and their signed pieces.
+
+    A piece has its item, its first word there, its length and its signatures; runs name the piece they begin in.
+    """
 
     ids: list
     sequences: list[np.ndarray]
     allowed: list[int]
     runs: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    item: np.ndarray
+    begin: np.ndarray
+    lengths: np.ndarray
     signatures: np.ndarray
 
 
@@ -86,6 +97,22 @@ def _pad(sequences: list[np.ndarray], lengths: np.ndarray) -> np.ndarray:
     return out
 
 
+def signatures_for(percent: int) -> int:
+    """Signatures per piece that find nearly every copy of which edits leave `percent` % of the words.
+
+    A sampled step agrees with a chance of about the cube of that share, measured on pieces of full length.
+    """
+    agree = min(percent / 100, 0.99) ** (3 * SAMPLED_STEPS)
+    return max(LEAST_SIGNATURES, math.ceil(math.log(0.01) / math.log1p(-agree)))
+
+
+def _cuts(length: int) -> list[tuple[int, int]]:
+    """(first word, length) of the even pieces of an item."""
+    pieces = -(-length // PIECE_WORDS)
+    bounds = [k * length // pieces for k in range(pieces + 1)]
+    return [(a, b - a) for a, b in zip(bounds, bounds[1:])]
+
+
 def prepare_items(rows: list[tuple[object, str]], percent: int, repeats: int) -> Items:
     """`percent` is the share of an item's words that edits may leave unchanged at least."""
     found = words.split(pa.array([text for _, text in rows], pa.string()), lower=True, separators=words.NOT_ALPHANUMERIC)
@@ -96,19 +123,25 @@ def prepare_items(rows: list[tuple[object, str]], percent: int, repeats: int) ->
     allowed = lengths * (100 - percent) // 100
     # With e edits, some e + 1 parts of the item are whole, so one run is at least this long.
     run_lengths = np.clip(-(-(lengths - allowed) // (allowed + 1)), 1, LONGEST_RUN) if len(lengths) else lengths
+    pieces = [(k, *cut) for k, n in enumerate(lengths.tolist()) for cut in _cuts(n)]
+    item, begin, sizes = np.array(pieces, np.int64).reshape(-1, 3).T
+    first = np.cumsum(sizes) - sizes
+    item_first = np.cumsum(lengths) - lengths
     runs = {}
     for n in np.unique(run_lengths).tolist():
         parts = [(words.run_hashes(sequences[k], n), k) for k in np.flatnonzero(run_lengths == n)]
         hashes = np.concatenate([h for h, _ in parts])
         owner = np.concatenate([np.full(len(h), k) for h, k in parts])
-        offset = np.concatenate([np.arange(len(h)) for h, _ in parts])
+        place = item_first[owner] + np.concatenate([np.arange(len(h)) for h, _ in parts])
+        piece = np.searchsorted(first, place, "right") - 1
         order = np.argsort(hashes, kind="stable")
-        runs[n] = hashes[order], owner[order], offset[order]
-    return Items(ids, sequences, allowed.tolist(), runs, signatures(_pad(sequences, lengths), lengths, repeats))
+        runs[n] = hashes[order], piece[order], (place - first[piece])[order]
+    signed = signatures(_pad([sequences[k][a : a + n] for k, a, n in pieces], sizes), sizes, repeats)
+    return Items(ids, sequences, allowed.tolist(), runs, item, begin, sizes, signed)
 
 
 def _candidates(found: words.Words, hashes: np.ndarray, items: Items) -> np.ndarray:
-    """Distinct (item, first word) of stretches that share a run with an item at the same offset."""
+    """Distinct (piece, first word) of stretches that share a run with a piece of an item at the same offset."""
     out = [np.zeros((0, 2), np.int64)]
     for n, (runs, owner, offset) in items.runs.items():
         seen = words.run_hashes(hashes, n)
@@ -127,23 +160,29 @@ def search(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int]]:
     found = words.split(texts, lower=True, separators=words.NOT_ALPHANUMERIC)
     hashes = found.hashes()
     pairs = _candidates(found, hashes, items)
-    best = {}
+    best, compared = {}, set()
     for block in np.array_split(pairs, len(pairs) // 4096 + 1):
         if not len(block):
             continue
-        item, start = block.T
-        text = found.owner[start]
-        lengths = np.array([len(s) for s in items.sequences])[item]
+        piece, start = block.T
+        text, item, lengths = found.owner[start], items.item[piece], items.lengths[piece]
         stretches = [hashes[a : min(a + n, found.first[t + 1])] for a, n, t in zip(start, lengths, text)]
-        agree = (signatures(_pad(stretches, lengths), lengths, items.signatures.shape[1]) == items.signatures[item]).any(1)
+        agree = (signatures(_pad(stretches, lengths), lengths, items.signatures.shape[1]) == items.signatures[piece]).any(1)
+        # Where the whole item would begin.
+        start = np.maximum(start - items.begin[piece], found.first[text])
         for k in np.flatnonzero(agree):
-            t, i, slack = int(text[k]), int(item[k]), items.allowed[item[k]]
-            if best.get((t, i), (0, 1))[1] == 0:
+            t, i, at = int(text[k]), int(item[k]), int(start[k])
+            if best.get((t, i), (0, 1))[1] == 0 or (i, at) in compared:
+                continue
+            compared.add((i, at))
+            sequence, slack = items.sequences[i], items.allowed[i]
+            near = hashes[max(found.first[t], at - slack) : min(found.first[t + 1], at + len(sequence) + slack)]
+            # Each word that the text lacks is an edit.
+            if (~np.isin(sequence, near)).sum() > slack:
                 continue
-            low, high = max(found.first[t], start[k] - slack), min(found.first[t + 1], start[k] + lengths[k] + slack)
-            edits = edits_within(items.sequences[i], hashes[low:high])
+            edits = edits_within(sequence, near)
             if edits <= slack and edits < best.get((t, i), (0, slack + 1))[1]:
-                best[t, i] = int(start[k] - found.first[t]), edits
+                best[t, i] = at - int(found.first[t]), edits
     return [(t, i, start, edits) for (t, i), (start, edits) in sorted(best.items())]
 
 
@@ -166,17 +205,19 @@ def _search_all(items: Items):
     return run
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", *, percent: int = 80, repeats: int = 32) -> DataFrame:
+def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", *, percent: int = 80, repeats: int | None = None) -> DataFrame:
     """(id, item_id, first_word, edits, item_words) for each benchmark item found in each document.
 
-    An item counts as found where at most (100 - percent) % of its words are edited. With 32
-    signatures, at least 95 of 100 copies with that many scattered edits are found, and all exact
-    ones. Items (item_id, text) without a word match nothing; repeated items and documents are all
+    An item counts as found where at most (100 - percent) % of its words are edited. At least 95
+    of 100 copies with that many scattered edits are found, whatever the item's length, and all exact
+    ones. `repeats` is the number of signatures for each piece of an item; by default it follows from
+    `percent`, and grows fast as that falls: 32 at 80, 112 at 70, 455 at 60. Items (item_id, text) without a word match nothing; repeated items and documents are all
     reported. Null texts contain nothing. Other columns are ignored.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text is not null")
     schema = f"id {docs.schema[id_column].dataType.simpleString()}, item_id long, first_word long, edits long, item_words long"
     tests = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null")
+    repeats = repeats or signatures_for(percent)
     size = tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = size // PART_BYTES + 1
     found = None

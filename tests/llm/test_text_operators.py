@@ -184,6 +184,20 @@ def test_edited_benchmark_items_are_found(spark):
     assert found <= {(k, k) for k in range(20)} and len(found) >= 19
 
 
+@pytest.mark.parametrize(("length", "percent"), [(400, 80), (59, 60)])
+def test_items_with_all_allowed_edits_are_found(spark, length, percent):
+    rng = random.Random(8)
+    items = [[f"b{rng.randrange(5000)}" for _ in range(length)] for _ in range(40)]
+    edited = []
+    for item in items:
+        places = set(rng.sample(range(length), length * (100 - percent) // 100))
+        edited.append("text before " + " ".join("other" if k in places else w for k, w in enumerate(item)) + " and after")
+    docs = spark.createDataFrame(list(enumerate(edited)), "doc_id long, text string")
+    tests = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id long, text string")
+    found = {(r["id"], r["item_id"]) for r in decontaminate.find_contamination(docs, tests, percent=percent).collect()}
+    assert found <= {(k, k) for k in range(40)} and len(found) >= 38
+
+
 @pytest.mark.parametrize("operator", [jaccard.similar_documents, passages.remove_recurring_passages, mixing.mix_sources, cleaning.clean_lines])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.limit(0)).count() == 0
