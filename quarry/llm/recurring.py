@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,14 +31,15 @@ def _deal(find: Callable, fragments: int):
     """`find(batch)` yields (row ids, places, keys) arrays, one entry per key occurrence."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, places, keys in (found for batch in batches for found in find(batch)):
+        task = TaskContext.get().partitionId() << 32
+        for number, (rows, places, keys) in enumerate(found for batch in batches for found in find(batch)):
             order = np.argsort(keys)
             rows, places, keys = rows[order], places[order], keys[order]
             begin = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
             length = np.diff(np.r_[begin, len(keys)])
             again = np.repeat(length > 1, length)
-            # Brings together what comes back for these rows.
-            name = int(keys.sum(dtype=np.uint64).astype(np.int64))
+            # Brings together what comes back for these rows; copies elsewhere have a name of their own.
+            name = task + number
             parts = []
             if again.any():
                 home = int(keys[again][0] % np.uint64(fragments))
@@ -72,11 +74,13 @@ def _meet(table: pa.Table) -> pa.Table:
 
 
 def _gather(table: pa.Table) -> pa.Table:
-    """Each row's places, from all fragments."""
+    """Each row's distinct places in order, from all fragments."""
     rows = np.concatenate([np.frombuffer(x, np.int64) for x in table.column("rows").to_pylist()])
     places = np.concatenate([np.frombuffer(x, np.int32) for x in table.column("places").to_pylist()])
-    order = np.argsort(rows, kind="stable")
+    order = np.lexsort((places, rows))
     rows, places = rows[order], places[order]
+    new = np.r_[True, (rows[1:] != rows[:-1]) | (places[1:] != places[:-1])]
+    rows, places = rows[new], places[new]
     begin = np.flatnonzero(np.r_[True, rows[1:] != rows[:-1]])
     lists = pa.ListArray.from_arrays(pa.array(np.r_[begin, len(rows)].astype(np.int32)), pa.array(places))
     return pa.table({"row": rows[begin], "places": lists})
@@ -91,4 +95,5 @@ def recurring_places(df: DataFrame, find: Callable) -> DataFrame:
     fragments = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = df.mapInArrow(_deal(find, fragments), _DEALT).groupBy("fragment").applyInArrow(_meet, _MET)
     gathered = met.groupBy("slice").applyInArrow(_gather, "row long, places array<int>")
-    return gathered.groupBy("row").agg(F.collect_list("places").alias("places"))
+    # Rows that share an id are copies with the same places, which are kept once.
+    return gathered.groupBy("row").agg(F.collect_set("places").alias("places"))

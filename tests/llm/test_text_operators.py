@@ -10,10 +10,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm import chat, cleaning, decontaminate, jaccard, language, mixing, ordinal, passages, sharding, warc
+from quarry.llm import chat, cleaning, decontaminate, jaccard, language, mixing, ordinal, passages, recurring, sharding, warc
 from quarry.llm.components import connected_components
 from quarry.llm.store import shared_folder
 
@@ -78,6 +79,18 @@ def test_recurring_passages_match_counted_windows(docs, texts):
         assert found[i]["text"] == " ".join(x for p, x in enumerate(w) if p not in gone)
 
 
+def test_copies_of_a_slice_are_gathered_apart(spark):
+    def find(batch):
+        for row in batch.column("row").to_pylist():
+            yield np.full(50, row), np.arange(50, dtype=np.int32), np.arange(50, dtype=np.uint64) << np.uint64(58)
+
+    rows = spark.createDataFrame([(k // 2,) for k in range(12)], "row long").repartition(3)
+    dealt = rows.mapInArrow(recurring._deal(find, 4), recurring._DEALT)
+    assert dealt.select("slice").distinct().count() == 12
+    found = {r["row"]: r["places"] for r in recurring.recurring_places(rows, find).collect()}
+    assert found == {k: [list(range(50))] for k in range(6)}
+
+
 def test_mix_meets_targets_and_repeats(docs, texts):
     rows = {r["id"]: r for r in mixing.mix_sources(docs).collect()}
     assert {i: r["size"] for i, r in rows.items()} == {i: len(WORD.findall(t)) for i, t in texts.items()}
