@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import cleaning, decontaminate, jaccard, language, mixing, ordinal, passages, sharding, warc
+from quarry.llm import cleaning, decontaminate, jaccard, language, mixing, neighbours, ordinal, passages, resampling, sharding, warc
 from quarry.llm.store import shared_folder
 
 SHARDS = 24
@@ -79,3 +79,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_language_model(docs.where(~held_out))
     named = language.identify_languages(docs, model)
     return named.select(F.col("id").alias("doc_id"), (F.crc32(F.col("id").cast("string")) % 3 == 1).alias("held_out"), F.col("language").alias("lang_pred"), "score", "cross_entropy", "accepted")
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw a tenth of the documents, favouring those whose words resemble the benchmark."""
+    drawn = resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding."""
+    found = neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")

@@ -33,7 +33,7 @@ def _texts() -> list[str | None]:
         None, "", " \n\t", "one", "One", "two words", "a b c d e f", "same text here as there now", "same text here as there now",
         " ".join(["la"] * 300), "é ü 日本 \U0001f600 x\r\ny", *[" ".join(x) for x in near],
         " ".join(draw(50) + shared + draw(50)), " ".join(draw(20) + shared[5:] + draw(9)), " ".join(draw(30_000)),
-    ]
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -126,7 +126,7 @@ def test_log_folds_to_final_messages_and_reads_back(spark):
         (1, 1, "a", "message", "user", "dra"), (1, 2, "a", "edit", None, control), (1, 3, "b", "message", "assistant", ""),
         (1, 4, "b", "delta", None, "wrong"), (1, 5, "b", "regenerate", None, None), (1, 6, "b", "delta", None, "ri"),
         (1, 7, "b", "delta", None, "ght</s>"), (1, 7, "b", "delta", None, "ght</s>"), (2, 1, "a", "message", None, None),
-    ]
+    ]
     events = spark.createDataFrame(log, "conversation long, seq long, message string, kind string, role string, text string")
     out = chat.format_conversations(events).select("conversation", chat.read_turns(F.col("formatted")).alias("turns"), chat.read_loss(F.col("formatted"), F.col("loss")).alias("learned"))
     found = {r["conversation"]: ([tuple(t) for t in r["turns"]], r["learned"]) for r in out.collect()}
