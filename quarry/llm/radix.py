@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.llm.store import materialize
 
 DIGIT_BITS = 11
-BLOCK_ROWS = 1 << 20
+BLOCK_ROWS = 1 << 14
 _SMALLEST = -(1 << 63)
 
 
