@@ -1,27 +1,27 @@
-"""Arrow-batched distance kernels for k-means.
+"""Arrow-batched kernels for feature vectors: assembling them, and distances for k-means.
 
-Distances from every row to every centre are dense linear algebra; as
-built-in higher-order array functions they run interpreted, one lambda call
-per component. Here a batch of feature arrays arrives as one Arrow list
-array, is flattened into an (n, d) NumPy matrix without a per-row loop. Only the feature column crosses into
-Python; other columns stay in the JVM.
+Vectors cross into Python as their parts (slots and values), a batch at a time, and are
+never widened to all slots. A distance to a centre is what the row's non-zero slots add to a
+remainder that only depends on the centre, so its cost follows the non-zero slots. Only the feature
+column crosses; other columns stay in the JVM.
 
+* ``assemble_udf``: a sparse vector from numeric columns and one-hot slots;
 * ``nearest_udf``: index of the nearest centre (lowest index on ties);
 * ``distances_udf``: the k distances of a row, as an array;
-* ``partial_sums``: a ``mapInArrow`` function that emits, per task, one row
-  per cluster with its count and component sums (the map-side half of a Lloyd
-  update; Spark adds the partial rows up).
+* ``partial_sums``: a ``mapInArrow`` function that emits counts and component sums per
+  cluster (the map-side half of a Lloyd update; Spark adds them up).
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,63 +31,118 @@ from quarry.functions.distances import CHEBYSHEV, EUCLIDEAN, MANHATTAN, SQUARED_
 # this package (on a cluster it may still be shipped with --py-files).
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PARTIAL_SCHEMA = "cluster int, n bigint, sums array<double>"
+#: Counts have slot -1.
+PARTIAL_SCHEMA = "cluster int, slot int, value double"
+#: Slots compared directly, because a large centre value would round away small differences in the remainder.
+DIRECT_SLOTS = 64
 
 
-def matrix(values: pa.Array, dim: int) -> np.ndarray:
-    """An Arrow list<double> array of equal-length, non-null lists as an (n, dim) matrix."""
-    if isinstance(values, pa.ChunkedArray):
-        values = values.combine_chunks()
-    n = len(values)
-    if n == 0:
-        return np.empty((0, dim))
-    if values.null_count:
-        raise ValueError("feature vectors must not be null")
-    flat = pc.list_flatten(values).to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
-    if flat.size != n * dim:
-        raise ValueError(f"every feature vector must have {dim} components")
-    return flat.reshape(n, dim)
+@dataclass(frozen=True)
+class Rows:
+    """Sparse rows: the non-zero values, their slots, and where each row's part starts."""
 
+    starts: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
 
-def distances(x: np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
-    """(n, k) distances; Euclidean is returned squared when ``name`` is squared_euclidean.
+    def __len__(self) -> int:
+        return len(self.starts) - 1
 
-    The rows are transposed and each distance is accumulated one dimension at a
-    time over contiguous columns, left to right (the order of the SQL expressions).
-    """
+    @property
+    def owner(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self)), np.diff(self.starts))
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros(1, np.int64), np.cumsum(sizes)])
+
+
+def sparse_rows(vectors: pa.Array | np.ndarray, width: int) -> Rows:
+    """Rows of a column of vector parts or of lists, or of a matrix; all must have ``width`` slots."""
+    if isinstance(vectors, np.ndarray):
+        vectors = pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel(), pa.float64()), vectors.shape[1]).cast(pa.list_(pa.float64()))
+    if vectors.null_count:
+        raise ValueError("feature vectors must not be null")
+    parts = vectors.field("values") if pa.types.is_struct(vectors.type) else vectors
+    sizes = np.diff(parts.offsets.to_numpy()).astype(np.int64)
+    values = parts.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+    slots = np.arange(len(values)) - np.repeat(_starts(sizes)[:-1], sizes)
+    widths = sizes
+    if pa.types.is_struct(vectors.type):
+        sparse = vectors.field("type").to_numpy(zero_copy_only=False) == 0
+        slots[np.repeat(sparse, sizes)] = vectors.field("indices").flatten().to_numpy(zero_copy_only=False)
+        widths = np.where(sparse, vectors.field("size").fill_null(0).to_numpy(zero_copy_only=False), sizes)
+    if (widths != width).any():
+        raise ValueError(f"every feature vector must have {width} components")
+    held = values != 0
+    return Rows(_starts(np.bincount(np.repeat(np.arange(len(sizes)), sizes)[held], minlength=len(sizes))), slots[held], values[held])
+
+
+def _direct(rows: Rows, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, Rows]:
+    """(direct slots, the rows' values there by slot, the rows without them)."""
+    largest = np.abs(centers).max(axis=0)
+    direct = np.flatnonzero(largest > 1)
+    if len(direct) > DIRECT_SLOTS:
+        direct = np.sort(np.argpartition(-largest, DIRECT_SLOTS)[:DIRECT_SLOTS])
+    place = np.full(centers.shape[1], -1)
+    place[direct] = np.arange(len(direct))
+    found, owner = place[rows.slots], rows.owner
+    columns = np.zeros((len(direct), len(rows)))
+    columns[found[found >= 0], owner[found >= 0]] = rows.values[found >= 0]
+    rest = found < 0
+    return direct, columns, Rows(_starts(np.bincount(owner[rest], minlength=len(rows))), rows.slots[rest], rows.values[rest])
+
+
+def _largest_at_zeros(rest: Rows, center: np.ndarray, far: np.ndarray, by_slot: np.ndarray) -> None:
+    """Raise ``far`` to the largest centre value among the slots where a row is zero."""
+    size = np.abs(center)
+    order = np.argsort(-size, kind="stable")
+    owner, pending = rest.owner, np.arange(len(rest))
+    for slot in order:
+        pending = pending[far[pending] < size[slot]]
+        if not len(pending):
+            return
+        first, last = np.searchsorted(rest.slots, [slot, slot + 1], sorter=by_slot)
+        held = np.zeros(len(rest), bool)
+        held[owner[by_slot[first:last]]] = True
+        far[pending[~held[pending]]] = size[slot]
+        pending = pending[held[pending]]
+
+
+def distances(x: Rows | np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
+    """(n, k) distances; Euclidean is returned squared when ``name`` is squared_euclidean."""
     if name not in (EUCLIDEAN, SQUARED_EUCLIDEAN, MANHATTAN, CHEBYSHEV):
         raise ValueError(f"unknown distance {name!r}")
-    out = _by_dimension(x, centers, name)
-    if name == EUCLIDEAN:
-        np.sqrt(out, out=out)
-    return out
-
-
-def _by_dimension(x: np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
-    n = x.shape[0]
-    k, dim = centers.shape
-    columns = np.ascontiguousarray(x.T)
-    out = np.zeros((k, n))
-    buf = np.empty(n)
-    for j in range(k):
-        acc = out[j]
-        for i in range(dim):
-            np.subtract(columns[i], centers[j, i], out=buf)
+    rows = sparse_rows(x, centers.shape[1]) if isinstance(x, np.ndarray) else x
+    direct, columns, rest = _direct(rows, centers)
+    owner, filled = rest.owner, np.flatnonzero(np.diff(rest.starts))
+    by_slot = np.argsort(rest.slots, kind="stable") if name == CHEBYSHEV else None
+    out = np.zeros((len(centers), len(rows)))
+    for far, center in zip(out, centers):
+        for values, c in zip(columns, center[direct]):
+            apart = values - c
             if name == CHEBYSHEV:
-                np.abs(buf, out=buf)
-                np.maximum(acc, buf, out=acc)
+                np.maximum(far, np.abs(apart, out=apart), out=far)
             else:
-                if name == MANHATTAN:
-                    np.abs(buf, out=buf)
-                else:
-                    np.multiply(buf, buf, out=buf)
-                np.add(acc, buf, out=acc)
-    return out.T
-
-
-def nearest(x: np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
+                far += np.abs(apart, out=apart) if name == MANHATTAN else np.multiply(apart, apart, out=apart)
+        center = center.copy()
+        center[direct] = 0
+        there = center[rest.slots]
+        if name == CHEBYSHEV:
+            if len(filled):
+                far[filled] = np.maximum(far[filled], np.maximum.reduceat(np.abs(rest.values - there), rest.starts[filled]))
+            _largest_at_zeros(rest, center, far, by_slot)
+        elif name == MANHATTAN:
+            far += np.abs(center).sum() + np.bincount(owner, np.abs(rest.values - there) - np.abs(there), len(rows))
+        else:
+            far += (center * center).sum() + np.bincount(owner, rest.values * (rest.values - 2 * there), len(rows))
+    np.maximum(out, 0, out=out)
+    return (np.sqrt(out) if name == EUCLIDEAN else out).T
+
+
+def nearest(x: Rows | np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
     """Index of the nearest centre per row; ``argmin`` keeps the lowest index on ties."""
-    if x.shape[0] == 0:
+    if not len(x):
         return np.empty(0, dtype=np.int32)
     ranking = SQUARED_EUCLIDEAN if name == EUCLIDEAN else name
     return np.argmin(distances(x, centers, ranking), axis=1).astype(np.int32)
@@ -101,55 +156,81 @@ def _centers(centers: Sequence[Sequence[float]]) -> np.ndarray:
 
 
 def nearest_udf(features: Column, centers: Sequence[Sequence[float]], name: str) -> Column:
-    """Column: index of the nearest centre for an array<double> column."""
+    """Column: index of the nearest centre for a column of vector parts or array<double>."""
     c = _centers(centers)
 
     @F.arrow_udf("int")
     def nearest_center_index(values: pa.Array) -> pa.Array:
-        return pa.array(nearest(matrix(values, c.shape[1]), c, name), type=pa.int32())
+        return pa.array(nearest(sparse_rows(values, c.shape[1]), c, name), type=pa.int32())
 
     return nearest_center_index(features)
 
 
 def distances_udf(features: Column, centers: Sequence[Sequence[float]], name: str) -> Column:
-    """Column: array of the k distances of an array<double> column."""
+    """Column: array of the k distances of a column of vector parts or array<double>."""
     c = _centers(centers)
 
     @F.arrow_udf("array<double>")
     def center_distance_list(values: pa.Array) -> pa.Array:
-        d = distances(matrix(values, c.shape[1]), c, name)
+        d = distances(sparse_rows(values, c.shape[1]), c, name)
         offsets = np.arange(0, d.size + 1, c.shape[0], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(d.ravel()))
 
     return center_distance_list(features)
 
 
+def _sums(keys: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """(key, sum of its values) for the keys that occur, all below ``size``."""
+    if size <= 4 * len(keys):
+        return np.arange(size), np.bincount(keys, values, size)
+    found, place = np.unique(keys, return_inverse=True)
+    return found, np.bincount(place, values)
+
+
 def partial_sums(centers: Sequence[Sequence[float]], name: str, with_sums: bool = True):
-    """A ``mapInArrow`` function over batches of one array<double> column."""
+    """A ``mapInArrow`` function over batches of one column of vector parts or array<double>."""
     c = _centers(centers)
-    k, dim = c.shape
+    k, width = c.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(k, dtype=np.int64)
-        sums = np.zeros((k, dim))
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = matrix(batch.column(0), dim)
-            idx = nearest(x, c, name)
-            counts += np.bincount(idx, minlength=k)
+            rows = sparse_rows(batch.column(0), width)
+            cluster = nearest(rows, c, name)
+            parts = [(np.arange(k), np.full(k, -1), np.bincount(cluster, minlength=k).astype(np.float64))]
             if with_sums:
-                for j in np.unique(idx):
-                    sums[j] += x[idx == j].sum(axis=0)
-        present = np.nonzero(counts)[0]
-        offsets = np.arange(0, (len(present) + 1) * dim, dim, dtype=np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(present.astype(np.int32), type=pa.int32()),
-                pa.array(counts[present], type=pa.int64()),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(sums[present].ravel(), type=pa.float64())),
-            ],
-            names=["cluster", "n", "sums"],
-        )
+                keys, sums = _sums(cluster.astype(np.int64)[rows.owner] * width + rows.slots, rows.values, k * width)
+                parts.append((keys // width, keys % width, sums))
+            clusters, slots, values = (np.concatenate(column) for column in zip(*parts))
+            held = values != 0
+            columns = [pa.array(clusters[held], pa.int32()), pa.array(slots[held], pa.int32()), pa.array(values[held])]
+            yield pa.RecordBatch.from_arrays(columns, names=["cluster", "slot", "value"])
 
     return run
+
+
+def assemble_udf(blocks: Sequence[tuple[Column, int, bool]], width: int) -> Column:
+    """Column: a sparse vector of ``width`` slots from (column, first slot, one-hot) blocks in slot order.
+
+    A numeric column fills one slot with its value. A one-hot column holds the place of the 1 in its block, or
+    null for none.
+    """
+    layout = [(first, one_hot) for _, first, one_hot in blocks]
+
+    @F.arrow_udf(VectorUDT())
+    def sparse_vector(*columns: pa.Array) -> pa.Array:
+        n = len(columns[0])
+        slots, values = np.empty((n, len(layout)), np.int32), np.empty((n, len(layout)))
+        for j, ((first, one_hot), column) in enumerate(zip(layout, columns)):
+            if one_hot:
+                slots[:, j] = first + column.fill_null(0).to_numpy(zero_copy_only=False)
+                values[:, j] = column.is_valid().to_numpy(zero_copy_only=False)
+            elif column.null_count:
+                raise ValueError("a numeric feature is missing; set such rows aside before encoding")
+            else:
+                slots[:, j], values[:, j] = first, column.to_numpy(zero_copy_only=False)
+        held = values != 0
+        starts = pa.array(_starts(held.sum(axis=1)), pa.int32())
+        lists = [pa.ListArray.from_arrays(starts, pa.array(part[held])) for part in (slots, values)]
+        return pa.StructArray.from_arrays([pa.array(np.zeros(n, np.int8)), pa.array(np.full(n, width, np.int32)), *lists], ["type", "size", "indices", "values"])
+
+    return sparse_vector(*[column for column, _, _ in blocks])

@@ -27,6 +27,11 @@ def as_vector(df: DataFrame, column: str) -> Column:
     return array_to_vector(F.col(column).cast("array<double>"))
 
 
+def as_parts(df: DataFrame, column: str) -> Column:
+    """The parts of the vectors in a column (type, size, indices, values), as the kernels take them."""
+    return F.unwrap_udt(as_vector(df, column))
+
+
 def densify_vectors(df: DataFrame, column: str = "features") -> DataFrame:
     """Make every vector in ``column`` dense; the column moves to the end."""
     dense = array_to_vector(vector_to_array(F.col(column), "float64"))

@@ -3,8 +3,8 @@
 Assignment uses Euclidean, Manhattan or Chebyshev distance; centres are always
 component-wise means. Each Lloyd pass is one scan of the persisted feature
 column: every task computes nearest centres for Arrow batches of rows with
-NumPy and reduces them to one (count, sums) row per cluster, so only k rows
-per task are shuffled and the driver collects k rows. Assignment for output
+NumPy and reduces them to counts and sums per cluster and slot, which Spark adds
+up; the driver collects the new centres. Vectors stay sparse throughout. Assignment for output
 is a projection with an Arrow-batched function; neither step shuffles rows.
 
 Two stop rules exist:
@@ -24,11 +24,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasFeaturesCol, HasMaxIter, HasPredictionCol, HasSeed
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
@@ -39,7 +38,7 @@ from pyspark.sql import types as T
 from quarry.functions import batched as B
 from quarry.functions import distances as D
 from quarry.functions.roles import unique_name
-from quarry.functions.vectors import as_array
+from quarry.functions.vectors import as_array, as_parts, as_vector
 from quarry.operators.tables import with_draw
 from quarry.session import spread
 
@@ -60,7 +59,7 @@ def center_distances(
     df: DataFrame, centers: Centers, key: Sequence[str], features_col: str = "features"
 ) -> DataFrame:
     """One row per (row, centre): squared Euclidean, Euclidean, Manhattan and Chebyshev distance."""
-    f = as_array(df, features_col)
+    f = as_parts(df, features_col)
     per_row = F.arrays_zip(
         B.distances_udf(f, centers, D.SQUARED_EUCLIDEAN).alias("squared_euclidean"),
         B.distances_udf(f, centers, D.MANHATTAN).alias("manhattan"),
@@ -84,47 +83,31 @@ def assign(
     prediction_col: str = "prediction",
 ) -> DataFrame:
     """Append the index of the nearest centre (lowest index on ties); no shuffle."""
-    return df.withColumn(prediction_col, B.nearest_udf(as_array(df, features_col), centers, distance))
+    return df.withColumn(prediction_col, B.nearest_udf(as_parts(df, features_col), centers, distance))
 
 
-def _pass_stats(data: DataFrame, centers: Centers, distance: str) -> dict[int, tuple[int, list[float]]]:
-    """Counts and component sums per cluster for one assignment pass.
+def _pass(data: DataFrame, centers: np.ndarray, distance: str, with_sums: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """(sizes, new centres) after one assignment pass; an empty cluster keeps its centre."""
+    partial = data.mapInArrow(B.partial_sums(centers, distance, with_sums), B.PARTIAL_SCHEMA)
+    found = partial.groupBy("cluster", "slot").agg(F.sum("value").alias("value")).toArrow()
+    cluster, slot, value = (found.column(c).to_numpy() for c in ("cluster", "slot", "value"))
+    sizes, sums = np.zeros(len(centers), np.int64), np.zeros(centers.shape)
+    counts = slot < 0
+    sizes[cluster[counts]] = value[counts]
+    sums[cluster[~counts], slot[~counts]] = value[~counts]
+    return sizes, np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centers)
 
-    Each task reduces its rows to one (count, sums) row per cluster, and the cluster adds those up.
-    """
-    partial = data.mapInArrow(B.partial_sums(centers, distance), B.PARTIAL_SCHEMA)
-    stats = partial.groupBy("cluster").agg(
-        F.sum("n").alias("n"), Summarizer.sum(array_to_vector(F.col("sums"))).alias("s")
-    )
-    return {int(r["cluster"]): (int(r["n"]), [float(v) for v in r["s"]]) for r in stats.collect()}
-
-
-def _pass_counts(data: DataFrame, centers: Centers, distance: str) -> dict[int, int]:
-    partial = data.mapInArrow(B.partial_sums(centers, distance, with_sums=False), B.PARTIAL_SCHEMA)
-    grouped = partial.groupBy("cluster").agg(F.sum("n").alias("n"))
-    return {int(r["cluster"]): int(r["n"]) for r in grouped.collect()}
 
-
-def _updated(centers: Centers, stats: dict[int, tuple[int, list[float]]]) -> Centers:
-    out = []
-    for j, old in enumerate(centers):
-        n, sums = stats.get(j, (0, None))
-        out.append([s / n for s in sums] if n > 0 else list(old))
-    return out
-
-
-def _sq_shift(a: Sequence[float], b: Sequence[float]) -> float:
-    return float(sum((x - y) * (x - y) for x, y in zip(a, b)))
+def _shifts(old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Squared Euclidean shift of each centre."""
+    return ((old - new) ** 2).sum(axis=1)
 
 
 def lloyd_update(data: DataFrame, centers: Centers, distance: str = D.EUCLIDEAN, features_col: str = "features") -> DataFrame:
     """One Lloyd step as a table: (cluster, center, size, shift) for every centre."""
-    prepared = data.select(as_array(data, features_col).alias("f"))
-    stats = _pass_stats(prepared, centers, distance)
-    new = _updated(centers, stats)
-    rows = [
-        (j, new[j], stats.get(j, (0, None))[0], _sq_shift(centers[j], new[j])) for j in range(len(centers))
-    ]
+    old = np.array(centers, np.float64)
+    sizes, new = _pass(data.select(as_parts(data, features_col).alias("f")), old, distance)
+    rows = list(zip(range(len(old)), new.tolist(), sizes.tolist(), _shifts(old, new).tolist()))
     return data.sparkSession.createDataFrame(
         rows, "cluster int, center array<double>, size bigint, shift double"
     )
@@ -157,33 +140,23 @@ def fit_centers(
         raise ValueError(f"unknown distance {distance!r}")
     if not initial:
         raise ValueError("no starting centres")
-    centers = [[float(v) for v in c] for c in initial]
-    prepared = spread(data.select(as_array(data, features_col).alias("f"))).persist(StorageLevel.MEMORY_AND_DISK)
+    centers = np.array(initial, np.float64)
+    prepared = spread(data.select(as_parts(data, features_col).alias("f"))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        updates = 0
-        sizes: dict[int, int] | None = None
-        if keep_last:
-            while updates < max_iter:
-                stats = _pass_stats(prepared, centers, distance)
-                new = _updated(centers, stats)
-                moved = max(_sq_shift(a, b) for a, b in zip(centers, new))
-                centers = new
-                updates += 1
-                if moved <= epsilon * epsilon:
-                    break
-        else:
-            while updates < max_iter:
-                stats = _pass_stats(prepared, centers, distance)
-                new = _updated(centers, stats)
-                movement = sum(_sq_shift(a, b) for a, b in zip(centers, new)) / len(centers)
-                if movement < epsilon:
-                    sizes = {j: n for j, (n, _) in stats.items()}
-                    break
-                centers = new
-                updates += 1
+        updates, sizes = 0, None
+        while updates < max_iter:
+            counted, new = _pass(prepared, centers, distance)
+            shifts = _shifts(centers, new)
+            if not keep_last and shifts.mean() < epsilon:
+                sizes = counted
+                break
+            centers = new
+            updates += 1
+            if keep_last and shifts.max() <= epsilon * epsilon:
+                break
         if sizes is None:
-            sizes = _pass_counts(prepared, centers, distance)
-        return KMeansRun(centers, updates, sizes)
+            sizes, _ = _pass(prepared, centers, distance, with_sums=False)
+        return KMeansRun(centers.tolist(), updates, dict(enumerate(sizes.tolist())))
     finally:
         prepared.unpersist()
 
@@ -318,7 +291,7 @@ def silhouette(assigned: DataFrame, features_col: str = "features", prediction_c
     """Mean silhouette under squared Euclidean distance; null with fewer than two clusters."""
     spark = assigned.sparkSession
     vec = assigned.select(
-        array_to_vector(as_array(assigned, features_col)).alias("features"),
+        as_vector(assigned, features_col).alias("features"),
         F.col(prediction_col).cast("double").alias("prediction"),
     )
     non_empty = vec.select("prediction").distinct().limit(2).count()

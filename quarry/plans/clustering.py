@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from quarry.functions import batched as B
 from quarry.functions import distances as D
 from quarry.functions.roles import numeric_columns, symbolic_columns
-from quarry.functions.vectors import as_array
+from quarry.functions.vectors import as_array, as_parts
 from quarry.operators import encode as E
 from quarry.operators import kmeans as K
 from quarry.operators.tables import rows_at
@@ -92,7 +92,7 @@ def center_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     centers = start_centers(spark, data_dir, CONNECTIONS, CONNECTION_START)
     prepared = prepared_vectors(spark, data_dir, CONNECTIONS)
-    f = as_array(prepared, "features")
+    f = as_parts(prepared, "features")
     return prepared.select(
         "conn_id",
         B.nearest_udf(f, centers, D.EUCLIDEAN).alias("euclidean_cluster"),

@@ -124,3 +124,29 @@ def test_kernel_matches_whole_differences(name):
     squared = (apart**2).sum(2)
     want = {"euclidean": np.sqrt(squared), "squared_euclidean": squared, "manhattan": apart.sum(2), "chebyshev": apart.max(2)}
     assert np.allclose(B.distances(x, c, name), want[name], rtol=1e-12, atol=1e-12)
+
+
+@pytest.mark.parametrize("name", ["euclidean", "squared_euclidean", "manhattan", "chebyshev"])
+def test_sparse_rows_match_whole_differences(name):
+    rng = np.random.default_rng(5)
+    x = np.where(rng.random((300, 200)) < 0.1, rng.choice([1.0, -1.0, 0.25, 4e9], (300, 200)), 0.0)
+    x[7], x[8] = 0.0, x[9]
+    c = np.vstack([x[:40].mean(0), x[40:90].mean(0), x[9], x[9], np.zeros(200)])
+    apart = np.abs(x[:, None] - c[None])
+    squared = (apart**2).sum(2)
+    want = {"euclidean": np.sqrt(squared), "squared_euclidean": squared, "manhattan": apart.sum(2), "chebyshev": apart.max(2)}
+    got = B.distances(x, c, name)
+    assert np.allclose(got, want[name], rtol=1e-9, atol=1e-6)
+    assert (got[:, 2] == got[:, 3]).all()  # equal centres stay tied
+
+
+def test_dense_and_sparse_vectors_mix(spark):
+    from pyspark.ml.linalg import Vectors
+
+    rows = [(0, Vectors.dense(0.0, 2.0, 0.0)), (1, Vectors.sparse(3, {1: 2.0})), (2, Vectors.sparse(3, {})), (3, Vectors.dense(0.0, 0.0, 9.0))]
+    df = spark.createDataFrame(rows, ["id", "features"])
+    for name in D.DISTANCES:
+        assigned = K.assign(df, [[0.0, 0.0, 0.0], [0.0, 2.0, 0.0], [0.0, 0.0, 8.0]], name)
+        assert [r["prediction"] for r in assigned.orderBy("id").collect()] == [1, 1, 0, 2]
+    with pytest.raises(Exception, match="4 components"):
+        K.assign(df, [[0.0] * 4]).collect()
