@@ -7,12 +7,10 @@ clustering). Rows with a missing feature (null, or NaN in a floating column)
 or a missing label are quarantined: they take no part in fitting and are
 returned separately so that a job can write them aside.
 
-Categories are counted with one distributed aggregation over all string
-columns; only the distinct values per column (the vocabulary, which is model
-state) reach the driver. Slots follow descending row count, ties by ascending
-code-point order, and none is dropped. The fitted encoder is a plain
-``PipelineModel`` of ``StringIndexerModel``, ``OneHotEncoderModel`` and
-``VectorAssembler``, so it can be saved, loaded and applied to batches or streams.
+The values of string columns are numbered in a vocabulary table, which rows are joined with
+(see ``quarry.operators.vocabulary``). Slots follow descending row count, ties by ascending
+code-point order, and none is dropped. The fitted encoder is a ``PipelineModel``,
+so it can be saved, loaded and applied to batches or streams.
 """
 
 from __future__ import annotations
@@ -20,52 +18,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import keyword_only
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.roles import FLOATING_TYPES, symbolic_columns
-
-INDEX_SUFFIX = "__index"
-ONEHOT_SUFFIX = "__onehot"
-
-
-def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column, value, count) for every distinct non-null value of each column.
-
-    One scan and one aggregation for all columns; partial aggregation keeps
-    the shuffle at the size of the vocabularies.
-    """
-    if not columns:
-        return df.sparkSession.createDataFrame([], "column string, value string, count bigint")
-    cells = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
-    ).alias("cell")
-    return (
-        df.select(cells)
-        .select("cell.column", "cell.value")
-        .filter(F.col("value").isNotNull())
-        .groupBy("column", "value")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+from quarry.operators.vocabulary import VocabularyEncoder, category_counts, fit_vocabulary_encoder, read_vocabulary, write_vocabulary
+from quarry.session import fresh_path
 
 
 def index_categories(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column, value, index, count): index 0 is the most frequent value of its column,
     ties by ascending code-point order; values compare exactly."""
-    cols = list(columns) if columns is not None else symbolic_columns(df)
-    counts = category_counts(df, cols)
-    order = Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value").asc())
-    return counts.select("column", "value", (F.row_number().over(order) - 1).cast("int").alias("index"), "count")
+    path = fresh_path(df.sparkSession, "categories")
+    write_vocabulary(df, list(columns) if columns is not None else symbolic_columns(df), path)
+    return read_vocabulary(df.sparkSession, path).select("column", "value", "index", "count")
 
 
 def category_labels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Ordered vocabulary per column (collected: one entry per distinct value)."""
+    """Ordered values per label column, collected: meant for classes, of which a model knows each."""
     labels: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
     for row in category_counts(df, columns).collect():
         labels[row["column"]].append((-row["count"], row["value"]))
@@ -93,35 +66,6 @@ def split_quarantine(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame,
     return df.filter(~bad), df.filter(bad)
 
 
-class UnseenCategoryGuard(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Raises when an index column holds the 'unseen value' index.
-
-    The indexer always maps unseen values to one extra index (which the one-hot
-    step turns into an all-zero block); this stage restores the strict default of
-    failing on values absent in training.
-    """
-
-    indexCols = Param(Params._dummy(), "indexCols", "index columns", typeConverter=TypeConverters.toListString)
-    sizes = Param(Params._dummy(), "sizes", "known categories per column", typeConverter=TypeConverters.toListInt)
-
-    @keyword_only
-    def __init__(self, *, indexCols: list[str] | None = None, sizes: list[int] | None = None) -> None:
-        super().__init__()
-        self._set(**self._input_kwargs)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        out = dataset
-        for c, size in zip(self.getOrDefault(self.indexCols), self.getOrDefault(self.sizes)):
-            out = out.withColumn(
-                c,
-                F.when(
-                    F.col(c) >= F.lit(float(size)),
-                    F.raise_error(F.lit(f"value absent from training in {c.removesuffix(INDEX_SUFFIX)}")),
-                ).otherwise(F.col(c)),
-            )
-        return out
-
-
 def fit_vector_encoder(
     df: DataFrame,
     numeric: Sequence[str],
@@ -140,32 +84,9 @@ def fit_vector_encoder(
     numeric, symbolic = list(numeric), list(symbolic)
     if not numeric and not symbolic:
         raise ValueError("no feature column is left to encode")
-    stages: list = []
-    onehot_cols: list[str] = []
-    if symbolic:
-        labels = category_labels(df, symbolic)
-        index_cols = [c + INDEX_SUFFIX for c in symbolic]
-        onehot_cols = [c + ONEHOT_SUFFIX for c in symbolic]
-        # One indexer per column: a multi-column model built from arrays pads
-        # shorter vocabularies with nulls.
-        indexers = [
-            StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=i, handleInvalid="keep")
-            for c, i in zip(symbolic, index_cols)
-        ]
-        indexed = df.limit(0)
-        for indexer in indexers:
-            indexed = indexer.transform(indexed)
-        # The 'keep' indexer adds one phantom category for unseen values; dropping
-        # the last category removes exactly that one, so the width equals the
-        # vocabulary and an unseen value becomes an all-zero block.
-        onehot = OneHotEncoder(inputCols=index_cols, outputCols=onehot_cols, dropLast=True).fit(indexed)
-        stages.extend(indexers)
-        if unseen == "error":
-            stages.append(UnseenCategoryGuard(indexCols=index_cols, sizes=[len(labels[c]) for c in symbolic]))
-        stages.append(onehot)
-    order = onehot_cols + numeric if symbolic_first else numeric + onehot_cols
-    stages.append(VectorAssembler(inputCols=order, outputCol=output_col, handleInvalid="error"))
-    return PipelineModel(stages)
+    if not symbolic:
+        return PipelineModel([VectorAssembler(inputCols=numeric, outputCol=output_col, handleInvalid="error")])
+    return PipelineModel([fit_vocabulary_encoder(df, numeric, symbolic, symbolic_first, unseen, output_col)])
 
 
 def encode(encoder: PipelineModel, df: DataFrame, keep: Sequence[str], output_col: str = "features") -> DataFrame:
@@ -175,21 +96,9 @@ def encode(encoder: PipelineModel, df: DataFrame, keep: Sequence[str], output_co
 
 def with_unseen(encoder: PipelineModel, unseen: str) -> PipelineModel:
     """The same encoder with the other policy for values absent in training."""
-    stages = [s for s in encoder.stages if not isinstance(s, UnseenCategoryGuard)]
-    if unseen == "zeros":
-        return PipelineModel(stages)
-    if unseen != "error":
+    if unseen not in ("error", "zeros"):
         raise ValueError("unseen must be 'error' or 'zeros'")
-    indexers = [s for s in stages if isinstance(s, StringIndexerModel)]
-    guard = UnseenCategoryGuard(
-        indexCols=[s.getOutputCol() for s in indexers], sizes=[len(s.labels) for s in indexers]
-    )
-    out = []
-    for s in stages:
-        out.append(s)
-        if indexers and s is indexers[-1]:
-            out.append(guard)
-    return PipelineModel(out)
+    return PipelineModel([s.copy({s.unseen: unseen}) if isinstance(s, VocabularyEncoder) else s for s in encoder.stages])
 
 
 def features_as_array(df: DataFrame, column: str = "features") -> DataFrame:
@@ -200,13 +109,8 @@ def features_as_array(df: DataFrame, column: str = "features") -> DataFrame:
 def one_hot(df: DataFrame, column: str, key: Sequence[str], output_col: str | None = None) -> DataFrame:
     """One slot per category of ``column`` (none dropped); a null gives all zeros."""
     out = output_col or f"{column}_onehot"
-    labels = category_labels(df, [column])[column]
-    indexer = StringIndexerModel.from_arrays_of_labels(
-        [labels], inputCols=[column], outputCols=[column + INDEX_SUFFIX], handleInvalid="keep"
-    )
-    indexed = indexer.transform(df)
-    encoder = OneHotEncoder(inputCols=[column + INDEX_SUFFIX], outputCols=[out], dropLast=True).fit(indexed.limit(0))
-    return encoder.transform(indexed).select(*key, vector_to_array(F.col(out), "float64").alias(out))
+    encoder = fit_vocabulary_encoder(df.select(column), [], [column], True, "zeros", out)
+    return encoder.transform(df).select(*key, vector_to_array(F.col(out), "float64").alias(out))
 
 
 class PreparedData:

@@ -91,3 +91,28 @@ def test_densify_moves_column_last(spark):
     out = densify_vectors(df)
     assert out.columns == ["id", "features"]
     assert list(out.select(vector_to_array(F.col("features"))).first()[0]) == [0.0, 2.0, 0.0]
+
+
+def test_vocabulary_spans_ranges_and_survives_saving(spark, tmp_path):
+    """Twenty thousand values, numbered over several ranges, and encoded without a broadcast."""
+    from collections import Counter
+
+    from quarry.operators.vocabulary import VocabularyEncoder, fit_vocabulary_encoder
+
+    rows = [(i, f"v{i * i % 20_011}", "ab"[i % 2], float(i % 3)) for i in range(30_000)]
+    df = spark.createDataFrame(rows, "id bigint, wide string, narrow string, x double").repartition(6)
+    order = {c: {v: k for k, (v, _) in enumerate(sorted(Counter(r[j] for r in rows).items(), key=lambda p: (-p[1], p[0])))} for c, j in (("wide", 1), ("narrow", 2))}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        encoder = fit_vocabulary_encoder(df, ["x"], ["wide", "narrow"], symbolic_first=False)
+        encoder.write().overwrite().save(str(tmp_path / "encoder"))
+        loaded = VocabularyEncoder.load(str(tmp_path / "encoder"))
+        assert loaded.getOrDefault(loaded.vocabularyPath).startswith(str(tmp_path))
+        encoded = {r["id"]: r["features"] for r in loaded.transform(df).select("id", "features").collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    width = 1 + len(order["wide"]) + 2
+    for i, wide, narrow, x in rows[::97]:
+        expected = {1 + order["wide"][wide]: 1.0, 1 + len(order["wide"]) + order["narrow"][narrow]: 1.0} | ({0: x} if x else {})
+        assert encoded[i].size == width and dict(zip(encoded[i].indices.tolist(), encoded[i].values.tolist())) == expected
