@@ -23,7 +23,7 @@ from quarry.operators import encode as E
 from quarry.operators import kmeans as K
 from quarry.operators.tables import rows_at
 from quarry.plans.staging import CONNECTIONS, HEART_EXAMS, SUBSCRIBERS, TableSpec, staged
-from quarry.session import fresh_path, memoized, read_table
+from quarry.session import fresh_path, memoized, read_table, table_version
 from quarry.sources.files import export_cluster_vectors as write_vector_lines
 
 CONNECTION_START = [1, 2, 22, 100]
@@ -47,7 +47,7 @@ def start_centers(spark: SparkSession, data_dir: str, spec: TableSpec, positions
             raise ValueError(f"the prepared {spec.name} table has no row at positions {missing}")
         return [found[p] for p in positions]
 
-    return memoized(spark, ("start", data_dir, spec.name, tuple(positions)), build)
+    return memoized(spark, ("start", table_version(spark, data_dir, spec.name), tuple(positions)), build)
 
 
 def fitted_run(
@@ -59,7 +59,7 @@ def fitted_run(
         data = prepared_vectors(spark, data_dir, spec)
         return K.fit_centers(data, initial, distance, 1e-4, max_iter, keep_last)
 
-    key = ("kmeans", data_dir, spec.name, tuple(positions), distance, max_iter, keep_last)
+    key = ("kmeans", table_version(spark, data_dir, spec.name), tuple(positions), distance, max_iter, keep_last)
     return memoized(spark, key, build)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.operators import association as A
 from quarry.operators.baskets import baskets_from_strings
 from quarry.plans.staging import stage_connections_baskets
-from quarry.session import fresh_path, memoized, read_table
+from quarry.session import fresh_path, memoized, read_table, table_version
 
 GROCERY_ITEMS = [f"item_{i:02d}" for i in range(1, 13)]
 CONNECTION_SUPPORT, CONNECTION_CONFIDENCE = 0.25, 0.5
@@ -31,7 +31,7 @@ def _connection_model(spark: SparkSession, data_dir: str) -> FPGrowthModel:
         baskets = stage_connections_baskets(spark, data_dir)
         return A.fit_fpgrowth(baskets, CONNECTION_SUPPORT, CONNECTION_CONFIDENCE, "features")
 
-    return memoized(spark, ("fpgrowth", "connections", data_dir), build)
+    return memoized(spark, ("fpgrowth", table_version(spark, data_dir, "connections")), build)
 
 
 def _grocery_model(spark: SparkSession, data_dir: str) -> FPGrowthModel:
@@ -39,7 +39,7 @@ def _grocery_model(spark: SparkSession, data_dir: str) -> FPGrowthModel:
         baskets = grocery_baskets(spark, data_dir)
         return A.fit_fpgrowth(baskets, GROCERY_SUPPORT, GROCERY_CONFIDENCE, "items")
 
-    return memoized(spark, ("fpgrowth", "grocery", data_dir), build)
+    return memoized(spark, ("fpgrowth", table_version(spark, data_dir, "grocery_baskets")), build)
 
 
 def connection_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

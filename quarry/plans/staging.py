@@ -1,4 +1,4 @@
-"""Staging: raw tables to prepared Parquet tables, written once per session.
+"""Staging: raw tables to prepared Parquet tables, written once per version of the raw table.
 
 Three raw tables are staged the same way:
 
@@ -8,14 +8,14 @@ Three raw tables are staged the same way:
 * for association mining (connections only): ``column=value`` baskets.
 
 Rows with a missing feature (or label, when there is one) are written to a
-quarantine folder beside the prepared table. Writes replace earlier output, so
-a rerun after a stop leaves exactly one complete copy. The fitted encoder is
-saved next to the table for encoding new rows later.
+quarantine folder beside the prepared table. The fitted encoder is
+saved next to the table for encoding new rows later. A prepared table belongs to one version of its
+input files and carries a marker once complete, so a rerun after a stop, in this session
+or another, leaves exactly one complete copy.
 """
 
 from __future__ import annotations
 
-import hashlib
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.roles import numeric_columns, symbolic_columns
 from quarry.operators.baskets import baskets_attribute_value
-from quarry.operators.encode import prepare
-from quarry.session import memoized, read_table, spread, work_path
+from quarry.operators.encode import missing_condition, prepare
+from quarry.operators.vocabulary import fit_vocabulary_encoder
+from quarry.session import published, read_table, spread, table_version
 
 
 @dataclass(frozen=True)
@@ -60,10 +61,6 @@ class StagedTable:
         return PipelineModel.load(self.encoder_path)
 
 
-def _tag(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
-
-
 def feature_columns(df: DataFrame, spec: TableSpec, labelled: bool) -> tuple[list[str], list[str]]:
     """(numeric, symbolic) feature columns of a raw table, in table order."""
     skip = {spec.key, spec.label} if labelled else {spec.key}
@@ -96,15 +93,18 @@ def stage_table(
 
 
 def staged(spark: SparkSession, data_dir: str, spec: TableSpec, labelled: bool) -> StagedTable:
-    """The prepared table of ``spec``, staged once per session and data folder."""
-    kind = "classification" if labelled else "clustering"
+    """The prepared table of ``spec``, staged once per version of the raw table."""
 
-    def build() -> StagedTable:
-        base = work_path(spark, "prepared", _tag(data_dir), f"{spec.name}_{kind}")
+    def build(folder: str) -> None:
         raw = read_table(spark, data_dir, spec.name)
-        return stage_table(raw, spec, labelled, f"{base}/table", f"{base}/quarantine", f"{base}/encoder")
+        stage_table(raw, spec, labelled, *_parts(folder))
 
-    return memoized(spark, ("staged", data_dir, spec.name, kind), build)
+    kind = "classification" if labelled else "clustering"
+    return StagedTable(*_parts(published(spark, f"{spec.name}_{kind}", table_version(spark, data_dir, spec.name), build)))
+
+
+def _parts(folder: str) -> list[str]:
+    return [f"{folder}/{part}" for part in ("table", "quarantine", "encoder")]
 
 
 def _as_output(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -145,12 +145,12 @@ def connection_baskets(df: DataFrame) -> DataFrame:
 
 
 def staged_connection_baskets(spark: SparkSession, data_dir: str) -> str:
-    def build() -> str:
-        path = work_path(spark, "prepared", _tag(data_dir), "connections_baskets", "table")
-        connection_baskets(read_table(spark, data_dir, "connections")).write.mode("overwrite").parquet(path)
-        return path
+    """Path of the prepared basket table."""
+
+    def build(folder: str) -> None:
+        connection_baskets(read_table(spark, data_dir, "connections")).write.mode("overwrite").parquet(f"{folder}/table")
 
-    return memoized(spark, ("baskets", data_dir), build)
+    return published(spark, "connections_baskets", table_version(spark, data_dir, "connections"), build) + "/table"
 
 
 def stage_connections_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,6 +158,63 @@ def stage_connections_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(staged_connection_baskets(spark, data_dir))
 
 
+def stage_layouts(df: DataFrame, spec: TableSpec, basket_columns: list[str], folder: str) -> None:
+    """Write ``df`` for clustering, classification and association mining from one encoding pass.
+
+    Below ``folder``: a folder for each layout with its table, and its encoder where it has one; and the rows
+    that the two vector layouts leave out.
+    """
+    numeric, symbolic = feature_columns(df, spec, labelled=False)
+    bad = missing_condition(df, numeric + symbolic)
+    encoder = fit_vocabulary_encoder(df.filter(~bad), numeric, symbolic, symbolic_first=False)
+    # Both layouts keep the same rows, so the label's block is all that their vocabularies differ in.
+    sizes = dict(zip(symbolic, encoder.getOrDefault(encoder.sizes)))
+    others, numbers = [c for c in symbolic if c != spec.label], [c for c in numeric if c != spec.label]
+    labelled = encoder.copy({
+        encoder.symbolic: others, encoder.numeric: numbers, encoder.sizes: [sizes[c] for c in others], encoder.symbolicFirst: True,
+    })
+    encoders = {"clustering": encoder, "classification": labelled}
+    whole = F.struct(*df.columns).alias("row")
+    filled = [F.when(~bad, F.col(c)).otherwise(F.lit(0)).alias(c) for c in numeric]
+    rows = df.select(whole, bad.alias("bad"), *filled, *symbolic)
+    for name, one in encoders.items():
+        rows = one.copy({one.unseen: "zeros", one.outputCol: name}).transform(rows)
+    rows = rows.select("row", "bad", *encoders).persist(StorageLevel.DISK_ONLY)
+    try:
+        kept, key = rows.filter(~F.col("bad")), F.col("row")[spec.key].alias(spec.key)
+        kept.select(key, F.col("clustering").alias("features")).write.mode("overwrite").parquet(f"{folder}/clustering/table")
+        label = F.col("row")[spec.label].alias("label")
+        kept.select(key, label, F.col("classification").alias("features")).write.mode("overwrite").parquet(f"{folder}/classification/table")
+        rows.filter("bad").select("row.*").write.mode("overwrite").parquet(f"{folder}/quarantine")
+        baskets = baskets_attribute_value(rows.select("row.*"), basket_columns, key=[spec.key])
+        baskets.write.mode("overwrite").parquet(f"{folder}/association/table")
+    finally:
+        rows.unpersist()
+    for name, one in encoders.items():
+        PipelineModel([one]).write().overwrite().save(f"{folder}/{name}/encoder")
+
+
+def stage_connections_all_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connections prepared for clustering, classification and association mining in one run: what each table holds."""
+    raw = read_table(spark, data_dir, "connections")
+    folder = published(
+        spark, "connections_layouts", table_version(spark, data_dir, "connections"),
+        lambda folder: stage_layouts(raw, CONNECTIONS, CONNECTION_BASKET_COLUMNS, folder),
+    )
+    read = lambda name: spark.read.parquet(f"{folder}/{name}")
+    aside, summaries = read("quarantine").count(), []
+    for layout in ("clustering", "classification"):
+        parts = read(f"{layout}/table").select(F.unwrap_udt("features").alias("f"))
+        held = F.sum(F.size(F.filter("f.values", lambda x: x != 0)))
+        rows, width, values = parts.agg(F.count("*"), F.max("f.size"), held).first()
+        summaries.append((layout, rows, aside, width or 0, values or 0))
+    baskets = read("association/table")
+    items = baskets.select(F.explode("features").alias("item")).groupBy("item").agg(F.count("*").alias("n"))
+    width, values = items.agg(F.count("*"), F.sum("n")).first()
+    summaries.append(("association", baskets.count(), 0, width, values or 0))
+    return spark.createDataFrame(summaries, "layout string, n_rows bigint, n_quarantined bigint, width bigint, n_values bigint")
+
+
 # DuckDB statement of the basket staging: items in column order, spaces and brackets deleted.
 STAGE_CONNECTIONS_BASKETS_SQL = (
     "SELECT conn_id, list_filter(["

@@ -1,4 +1,4 @@
-"""Session-level helpers: table paths, the shared work folder, and a per-session memo.
+"""Session-level helpers: table paths, the shared work folder, prepared results and a per-session memo.
 
 Jobs that write intermediate tables (prepared vectors, fitted encoders, stream
 checkpoints) put them under the folder the cluster names in
@@ -15,7 +15,9 @@ import uuid
 from collections.abc import Callable
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _lock = threading.RLock()
 _memo: dict[tuple, Any] = {}
@@ -32,7 +34,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; set a fresh local one only when none is configured."""
+    """The session's checkpoint folder. A local session without one gets a fresh local folder; a cluster is refused."""
     with _lock:
         sc = spark.sparkContext
         configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -41,6 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that driver and executors share")
         local = tempfile.mkdtemp(prefix="quarry-ckpt-")
         sc.setCheckpointDir(local)
         return sc.getCheckpointDir().rstrip("/")
@@ -57,8 +61,42 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def table_version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest of the tables' files: paths, sizes and times. It changes when a table is rewritten."""
+    files = spark.read.format("binaryFile").load([table_path(data_dir, name) for name in names])
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return f"{int(files.agg(digest).first()[0] or 0) % (1 << 64):016x}"
+
+
+def published(spark: SparkSession, name: str, version: str, build: Callable[[str], None]) -> str:
+    """The folder of a prepared result, built once for each version of its input.
+
+    `build` writes everything below the folder it is given, replacing what is there. A marker written after it
+    tells that the result is complete. A run that stopped before is repeated in the same folder, also by
+    another session, so one complete result is left. Only one session at a time should build a result.
+    """
+    folder = f"{checkpoint_root(spark)}/quarry-prepared/{name}-{version}"
+    marker = f"{folder}/complete"
+
+    def complete() -> bool:
+        try:
+            return not spark.read.schema("id bigint").parquet(marker).isEmpty()
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+
+    def run() -> str:
+        if not complete():
+            build(folder)
+            spark.range(1).write.mode("overwrite").parquet(marker)
+        return folder
+
+    return memoized(spark, ("published", folder), run)
+
+
 def memoized(spark: SparkSession, key: tuple, build: Callable[[], Any]) -> Any:
-    """Compute ``build()`` once per application and key.
+    """Compute ``build()`` once per application and key; a key should hold the version of the tables read.
 
     Used for model-sized results (fitted encoders, centres) and for the paths of
     tables already written, so that several jobs in one session share them.
