@@ -8,12 +8,14 @@ itemsets and antecedents are sorted by code point so results are comparable.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.roles import unique_name
+from quarry.session import fresh_path
 
 RULE_SCHEMA = T.StructType(
     [
@@ -95,3 +97,41 @@ def save_rules(rules: DataFrame, path: str) -> None:
 def load_rules(spark, path: str) -> DataFrame:
     """Read a rule table saved by ``save_rules`` with its explicit schema."""
     return spark.read.schema(RULE_SCHEMA).json(path)
+
+
+def class_signatures(
+    baskets: DataFrame, class_col: str, min_share: float, min_confidence: float, items_col: str = "features"
+) -> DataFrame:
+    """Itemsets that are common within a class and point to it, however rare the class is.
+
+    One row per class and itemset held by at least ``ceil(min_share * n)`` of the class's n baskets, if at least
+    ``min_confidence`` of all baskets that hold it are of the class: (class, items sorted by code point, n_class, n_match, n_all,
+    confidence). Baskets without a class count in n_all.
+
+    Sets grow by one item a round, and only those common in some class go on. Equal baskets are
+    counted once and weighted.
+    """
+    path = fresh_path(baskets.sparkSession, "signatures")
+    items = F.array_sort(F.array_distinct(F.coalesce(F.array_compact(items_col), F.array().cast("array<string>"))))
+    weighted = baskets.select(F.col(class_col).alias("class"), items.alias("rest")).groupBy("class", "rest").agg(F.count("*").alias("n"))
+    weighted.write.parquet(f"{path}/baskets")
+    weighted = baskets.sparkSession.read.parquet(f"{path}/baskets")
+    sizes = weighted.where("class IS NOT NULL").groupBy("class").agg(F.sum("n").alias("n_class"))
+    matches, size = weighted.withColumn("items", F.array().cast("array<string>")), 0
+    while True:
+        size += 1
+        grown = matches.select("class", "n", "items", "rest", F.posexplode("rest").alias("place", "item"))
+        later = F.expr("slice(rest, place + 2, size(rest))").alias("rest")
+        matches = grown.select("class", "n", F.array_append("items", F.col("item")).alias("items"), later).persist(StorageLevel.MEMORY_AND_DISK)
+        counts = matches.groupBy("items", "class").agg(F.sum("n").alias("n_match"))
+        counts = counts.withColumn("n_all", F.sum("n_match").over(Window.partitionBy("items")))
+        common = counts.join(sizes, "class").where(F.col("n_match") >= F.ceil(F.lit(min_share) * F.col("n_class")))
+        common.write.parquet(f"{path}/found/size={size}")
+        found = baskets.sparkSession.read.parquet(f"{path}/found/size={size}")
+        if found.isEmpty():
+            break
+        # A basket of m items holds 2^m sets, so a class has at most 2^m / min_share common ones.
+        matches = matches.join(F.broadcast(found.select("items").distinct()), "items", "left_semi")
+    confidence = F.col("n_match") / F.col("n_all")
+    every = baskets.sparkSession.read.parquet(f"{path}/found").withColumn("confidence", confidence)
+    return every.where(F.col("confidence") >= min_confidence).select("class", "items", "n_class", "n_match", "n_all", "confidence")

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import association as A
-from quarry.operators.baskets import baskets_from_strings
-from quarry.plans.staging import stage_connections_baskets
+from quarry.operators.baskets import baskets_attribute_value, baskets_from_strings
+from quarry.plans.staging import CONNECTIONS, CONNECTION_BASKET_COLUMNS, stage_connections_baskets
 from quarry.session import fresh_path, memoized, read_table, table_version
 
 GROCERY_ITEMS = [f"item_{i:02d}" for i in range(1, 13)]
@@ -73,6 +73,13 @@ def rules_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.load_rules(spark, path)
 
 
+def attack_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each connection class, attribute combinations that are common in it and point to it."""
+    attributes = [c for c in CONNECTION_BASKET_COLUMNS if c != CONNECTIONS.label]
+    baskets = baskets_attribute_value(read_table(spark, data_dir, "connections"), attributes, key=[CONNECTIONS.label])
+    return A.class_signatures(baskets, CONNECTIONS.label, CONNECTION_SUPPORT, CONNECTION_CONFIDENCE)
+
+
 def baskets_raw_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts as baskets without clean-up: nulls become the item 'null', text kept exactly."""
     return grocery_baskets(spark, data_dir, clean=False)
