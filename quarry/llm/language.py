@@ -114,14 +114,17 @@ def _kneser_ney(counts: np.ndarray, discount: float = 0.75) -> tuple[np.ndarray,
 
 
 def fit_language_model(labelled: DataFrame, text_column: str = "text", language_column: str = "lang") -> LanguageModel:
-    """Count all rows that have a language and a text, and compute the model from the counts."""
+    """Count all rows that have a language and a text, and compute the model from the counts.
+
+    Without such rows the model knows no language.
+    """
     rows = labelled.select(F.col(language_column).cast("string").alias("lang"), F.col(text_column).alias("text")).where("lang is not null and text is not null")
     counted = rows.mapInArrow(_count(symbol_table()), "lang string, code int, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
     # At most SYMBOLS ** 3 rows per language reach the driver.
     counts = counted.toPandas()
     languages = sorted(counts.lang.unique())
     if not languages:
-        raise ValueError("no row has both a text and a language")
+        return LanguageModel([], *[np.zeros(0)] * 6)
     codes = np.unique(counts.code.to_numpy()).astype(np.int32)
     logs, backoff, bigrams, expected, spread = [], [], [], [], []
     for lang in languages:
@@ -168,8 +171,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_column: str = "
     `score` is the posterior probability of the language among those learned. `accepted` is false
     for texts that look unlike any learned language: their cross-entropy lies more than `tolerance`
     standard errors, for their length, above what the language's own texts have. Null texts and texts without a
-    letter get the language `und`, score 0, and aren't accepted. On equal cross-entropy the first language by name wins.
+    letter get the language `und`, score 0, and aren't accepted, as does every text if the model knows no language. On equal cross-entropy the first language by name wins.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     schema = f"id {docs.schema[id_column].dataType.simpleString()}, language string, score double, cross_entropy double, accepted boolean"
+    if not model.languages:
+        return rows.select("id", F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("score"), F.lit(0.0).alias("cross_entropy"), F.lit(False).alias("accepted"))
     return rows.mapInArrow(_identify(model, symbol_table(), tolerance), schema)

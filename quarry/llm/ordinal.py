@@ -127,6 +127,8 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", t
 
     At most `max_examples` rated documents are used, drawn by a hash of the id; that bounds what the
     driver holds. Ratings without an id or grade, and documents without a text, teach nothing.
+    Without examples of two grades documents can't be told apart: every text with words then gets the one grade
+    there is (0 if none) as the highest.
     """
     rated = ratings.select(F.col(id_column).alias("id"), F.col("grade").cast("int").alias("grade")).dropna().dropDuplicates(["id"])
     chosen = rated.orderBy(F.xxhash64(F.lit(seed), "id"), "id").limit(max_examples)
@@ -135,7 +137,8 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, id_column: str = "doc_id", t
     found = texts.select("grade", "text").mapInArrow(_sample_features, "grade int, feature array<int>, value array<float>").toArrow()
     grade, lengths = found["grade"].to_numpy(), found["feature"].combine_chunks().value_lengths().to_numpy()
     if len(np.unique(grade)) < 2:
-        raise ValueError("ratings of at least two grades are needed")
+        only = int(grade[0]) if len(grade) else 0
+        return OrdinalModel([only, only], np.zeros(FEATURES, np.float32), np.array([-1e9]))
     feature, value = (pa.compute.list_flatten(found[name]).to_numpy() for name in ("feature", "value"))
     del found
     # A feature of a single example only tells that example apart.

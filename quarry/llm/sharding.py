@@ -93,6 +93,7 @@ def assign_shards(
     ids share a slot, null included; an existing column of these names is replaced.
     """
     spark = docs.sparkSession
+    start, within = (name + "_" * sum(map(len, docs.columns)) for name in ("start", "within"))  # longer than any column's name
     slotted = with_slots(docs, id_column, text_column, slots)
     totals = {r["virtual_slot"]: r for r in slot_totals(slotted).collect()}
     try:
@@ -106,9 +107,9 @@ def assign_shards(
     write_map(spark, placed, map_path, (newest or 0) + 1)
     rows = spark.createDataFrame([(s, r["rows"]) for s, r in totals.items()], "virtual_slot int, rows long")
     earlier = Window.partitionBy("shard").orderBy("virtual_slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = read_map(spark, map_path).join(F.broadcast(rows), "virtual_slot").withColumn("start", F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
-    within = Window.partitionBy("virtual_slot").orderBy(F.col(id_column), F.crc32(F.coalesce(F.col(text_column), F.lit(""))))
-    numbered = slotted.withColumn("within", F.row_number().over(within) - 1)
+    starts = read_map(spark, map_path).join(F.broadcast(rows), "virtual_slot").withColumn(start, F.coalesce(F.sum("rows").over(earlier), F.lit(0)))
+    order = Window.partitionBy("virtual_slot").orderBy(F.col(id_column), F.crc32(F.coalesce(F.col(text_column), F.lit(""))))
+    numbered = slotted.withColumn(within, F.row_number().over(order) - 1)
     # The map has one row per slot, a number fixed in advance.
     joined = numbered.drop("shard", "slot").join(F.broadcast(starts.drop("rows")), "virtual_slot")
-    return joined.withColumn("slot", F.col("start") + F.col("within")).drop("start", "within")
+    return joined.withColumn("slot", F.col(start) + F.col(within)).drop(start, within)

@@ -119,10 +119,11 @@ def write_archives(pages: DataFrame, path: str, *, min_revisit_bytes: int = 0, d
     without a payload. A null html is an empty payload. Rows that repeat a page_id are written each; those
     without one are responses. Other columns are ignored. `date` is when the pages were fetched, by default now.
     """
+    # Only the first record of a task brings the dictionary, so its file mustn't be cut.
     fetched = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     frames = mark_revisits(rows, min_revisit_bytes).mapInArrow(_frames(fetched), "frame binary")
-    frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).text(path)
+    frames.select(F.col("frame").cast("string")).write.option("lineSep", SEPARATOR).option("maxRecordsPerFile", 0).text(path)
 
 
 def _parse(stream) -> Iterator[tuple]:
