@@ -3,21 +3,36 @@
 Poor and toxic documents go first, then near copies and documents that hold benchmark
 items. What is left is mixed by source and dealt to shards. Every stage starts from
 the written result of the one before.
+
+Documents have the columns doc_id, text and source; all others pass through every stage
+untouched, whatever their names. A null text has no words: it is never of the best grade, and takes no part in later
+stages. Repeated rows are judged alike, and one of a group of copies stays by its doc_id. An empty table gives an
+empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import decontaminate, jaccard, mixing, ordinal, queries, sharding
 from quarry.llm.store import materialize, shared_folder
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Documents with all columns but the text packed into one, so that no stage's own columns clash with them."""
+    packed = F.struct(*[c for c in docs.columns if c != "text"]).alias("document")
+    return docs.select("doc_id", "text", "source", packed)
+
+
+def _unpacked(columns: list[str]) -> list[Column]:
+    return [F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in columns]
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that are probably of the best grade."""
     model = queries.quality_model(spark, docs, data_dir)
-    return ordinal.grade_documents(docs, model).where("kept").select(docs.columns)
+    return ordinal.grade_documents(_packed(docs), model).where("kept").select(_unpacked(docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,14 +51,15 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or drop documents so that every source has its share of the words."""
     mix = mixing.mix_sources(docs).where("copies > 0").groupBy("id").agg(F.max("copies").alias("copies"))
-    taken = docs.join(mix.select(F.col("id").alias("mixed_id"), "copies"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    taken = _packed(docs).join(mix.select(F.col("id").alias("mixed_id"), "copies"), F.col("doc_id").eqNullSafe(F.col("mixed_id")))
+    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(_unpacked(docs.columns))
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add each document's shard and its place there."""
-    placed = sharding.assign_shards(docs, shared_folder(spark), shards=queries.SHARDS)
-    return placed.select(*docs.columns, "shard", "slot")
+    """Add each document's shard and its place there; columns of these names are replaced."""
+    placed = sharding.assign_shards(_packed(docs), shared_folder(spark), shards=queries.SHARDS)
+    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    return placed.select(*_unpacked(kept), "shard", "slot")
 
 
 STAGES = [
