@@ -29,13 +29,13 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import IndexToString, StringIndexerModel, VectorIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.roles import numeric_columns, symbolic_columns
 from quarry.operators.encode import category_labels, fit_vector_encoder, split_quarantine
 from quarry.operators.impute import MissingValueImputer
-from quarry.operators.tables import train_test_split
+from quarry.operators.tables import train_test_split, with_position
 from quarry.session import spread
 
 log = logging.getLogger(__name__)
@@ -123,6 +123,50 @@ def evaluate_scored(scored: DataFrame) -> DataFrame:
     return scored.agg(F.count(F.lit(1)).alias("n_test"), F.coalesce(F.avg(correct), F.lit(0.0)).alias("accuracy"))
 
 
+def _labelled_parts(prepared: DataFrame, weights: Sequence[float], seed: int, negative: Column) -> DataFrame:
+    """Prepared rows with their part, train or test, in ``__part``, and ``negative`` in ``__negative``."""
+    return train_test_split(prepared.withColumn("__negative", negative), weights, seed=seed, names=("train", "test"), part_col="__part")
+
+
+def risk_lift(
+    prepared: DataFrame, positive: str, negative: str, key: Sequence[str], groups: int = 10, seed: int = 10,
+    weights: Sequence[float] = (0.9, 0.1), learner: Estimator | str = "logistic_regression",
+) -> DataFrame:
+    """Rank held-out rows by predicted risk of ``positive`` and show how many such rows each group of the ranking holds.
+
+    (decile, n, n_left, min_risk, max_risk, rate, lift), decile 1 being the riskiest. Rows are split as in
+    ``holdout_experiment``; those with another label are left out. Equal risks rank by ``key``. Group sizes differ by one
+    at most, larger ones first; an empty group has null risks, and a ratio without a base is null.
+    """
+    rows = prepared.filter(F.col("label").isin(positive, negative))
+    split = _labelled_parts(rows, weights, seed, F.lit(False)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        fitted = fit_classifier(spread(split.filter("__part = 'train'")), learner)
+        chance = vector_to_array("probability")
+        risk = chance[fitted.labels.index(positive)] if positive in fitted.labels else F.lit(0.0)
+        scored = fitted.scorer.transform(split.filter("__part = 'test'"))
+        left = (F.col("label") == positive).cast("bigint").alias("left")
+        ranked = with_position(scored.select(*key, left, risk.alias("risk")), [F.desc("risk"), *key], "rank").persist(StorageLevel.MEMORY_AND_DISK)
+        total, leavers = ranked.agg(F.count("*"), F.coalesce(F.sum("left"), F.lit(0))).first()
+        size, larger = divmod(total, groups)
+        rank, border = F.col("rank"), larger * (size + 1)
+        decile = F.when(rank < border, F.floor(rank / (size + 1))).otherwise(larger + F.floor((rank - border) / max(size, 1))) + 1
+        found = ranked.groupBy(decile.cast("int").alias("decile")).agg(
+            F.count("*").alias("n"), F.sum("left").alias("n_left"), F.min("risk").alias("min_risk"), F.max("risk").alias("max_risk")
+        ).collect()
+        ranked.unpersist()
+    finally:
+        split.unpersist()
+    held = {r["decile"]: r for r in found}
+    table = []
+    for group in range(1, groups + 1):
+        n, n_left, least, most = held[group][1:] if group in held else (0, 0, None, None)
+        rate = n_left / n if n else None
+        table.append((group, n, n_left, least, most, rate, rate * total / leavers if n and leavers else None))
+    schema = "decile int, n bigint, n_left bigint, min_risk double, max_risk double, rate double, lift double"
+    return prepared.sparkSession.createDataFrame(table, schema)
+
+
 def holdout_experiment(
     prepared: DataFrame,
     learner: Estimator | str,
@@ -138,14 +182,8 @@ def holdout_experiment(
     absent from training, and rows with a negative feature when ``skip_negative``),
     accuracy. The three counts add up to the input rows.
     """
-    rows = prepared
-    if skip_negative:
-        negative = F.exists(vector_to_array(F.col(features_col)), lambda x: x < 0)
-        rows = rows.withColumn("__negative", negative)
-    else:
-        rows = rows.withColumn("__negative", F.lit(False))
-    split = train_test_split(rows, weights, seed=seed, names=("train", "test"), part_col="__part")
-    split = split.persist(StorageLevel.MEMORY_AND_DISK)
+    negative = F.exists(vector_to_array(F.col(features_col)), lambda x: x < 0) if skip_negative else F.lit(False)
+    split = _labelled_parts(prepared, weights, seed, negative).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         usable = split.filter(~F.col("__negative"))
         train = usable.filter(F.col("__part") == "train").drop("__part", "__negative")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -101,6 +102,25 @@ def _range_number(key: Column, borders: list[Column], first: int = 0) -> Column:
     )
 
 
+def with_position(df: DataFrame, order_by: Sequence[str | Column], position_col: str = "position") -> DataFrame:
+    """Number all rows from 0 in sort order, without one task seeing them all.
+
+    Rows are sorted in ranges; only the number of rows of each range reaches the driver.
+    """
+    place, range_col = unique_name(df, "place"), unique_name(df, "range")
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    # The id counts up within a partition, and partitions follow the order.
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(place, F.monotonically_increasing_id())
+    ranged = ranged.withColumn(range_col, F.shiftright(place, 33)).persist(StorageLevel.MEMORY_AND_DISK)
+    shifts, before = [], 0
+    for number, first, n in sorted(map(tuple, ranged.groupBy(range_col).agg(F.min(place), F.count("*")).collect())):
+        shifts.append((number, before - first))
+        before += n
+    shift = unique_name(df, "shift")
+    offsets = df.sparkSession.createDataFrame(shifts, f"{range_col} bigint, {shift} bigint")
+    return ranged.join(F.broadcast(offsets), range_col).withColumn(position_col, F.col(place) + F.col(shift)).drop(place, range_col, shift)
+
+
 def update_attribute(df: DataFrame, column: str, condition: Column, value: Any) -> DataFrame:
     """Replace ``column`` with ``value`` where ``condition`` holds; the type is kept."""
     data_type = df.schema[column].dataType
