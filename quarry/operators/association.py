@@ -8,6 +8,8 @@ itemsets and antecedents are sorted by code point so results are comparable.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame, Window
@@ -135,3 +137,57 @@ def class_signatures(
     confidence = F.col("n_match") / F.col("n_all")
     every = baskets.sparkSession.read.parquet(f"{path}/found").withColumn("confidence", confidence)
     return every.where(F.col("confidence") >= min_confidence).select("class", "items", "n_class", "n_match", "n_all", "confidence")
+
+
+def count_itemsets(baskets: DataFrame, itemsets: DataFrame, items_col: str = "features") -> DataFrame:
+    """(items sorted by code point, n): how many baskets hold each of the given itemsets (column ``items``), 0 included.
+
+    The itemsets form a prefix tree. Baskets walk down it one item a level, so a basket only meets sets whose
+    first items it holds. Equal baskets walk once. Every basket holds the empty set; a null basket counts as empty.
+    """
+    spark, path = baskets.sparkSession, fresh_path(baskets.sparkSession, "itemset-counts")
+    none = F.array().cast("array<string>")
+    wanted = itemsets.select(F.array_sort(F.array_distinct("items")).alias("items")).distinct()
+    wanted.write.parquet(f"{path}/wanted")
+    wanted = spark.read.parquet(f"{path}/wanted")
+    prefixes = F.transform(F.sequence(F.lit(0), F.size("items")), lambda length: F.slice("items", 1, length))
+    # Written, so that Spark knows the tree's size and broadcasts only a small one.
+    wanted.select(F.explode(prefixes).alias("items")).distinct().write.parquet(f"{path}/tree")
+    tree = spark.read.parquet(f"{path}/tree")
+    depth = tree.agg(F.coalesce(F.max(F.size("items")), F.lit(0))).first()[0]
+
+    rest = F.array_sort(F.array_distinct(F.coalesce(F.array_compact(items_col), none))).alias("rest")
+    baskets.select(rest).groupBy("rest").agg(F.count("*").alias("n")).write.parquet(f"{path}/baskets")
+    reached = spark.read.parquet(f"{path}/baskets").select(none.alias("items"), "rest", "n")
+    counts = reached.groupBy("items").agg(F.sum("n").alias("n"))
+    for level in range(1, depth + 1):
+        grown = reached.select("items", "rest", "n", F.posexplode("rest").alias("place", "item"))
+        later = F.expr("slice(rest, place + 2, size(rest))").alias("rest")
+        grown = grown.select(F.array_append("items", F.col("item")).alias("items"), later, "n")
+        grown.join(tree.where(F.size("items") == level), "items", "left_semi").write.parquet(f"{path}/reached/{level}")
+        reached = spark.read.parquet(f"{path}/reached/{level}")
+        counts = counts.unionByName(reached.groupBy("items").agg(F.sum("n").alias("n")))
+    return wanted.join(counts, "items", "left").select("items", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
+
+
+def check_rules(rules: DataFrame, baskets: DataFrame, min_support: float, min_confidence: float, items_col: str = "features") -> DataFrame:
+    """Whether rules mined earlier still hold in new baskets, one row per rule.
+
+    (antecedent, consequent, confidence as mined, n_antecedent, n_both, new_confidence, holds). A rule holds if at
+    least ``ceil(min_support * n)`` of the n new baskets have all its items, and the new confidence is at least
+    ``min_confidence``. It is null, and the rule doesn't hold, if no new basket has the antecedent.
+    """
+    sides = rules.select(
+        F.array_sort("antecedent").alias("antecedent"), "consequent", "confidence",
+        F.array_sort(F.array_distinct(F.array_append("antecedent", F.col("consequent")))).alias("both"),
+    )
+    counts = count_itemsets(baskets, sides.select(F.explode(F.array("antecedent", "both")).alias("items")), items_col)
+    needed = math.ceil(min_support * baskets.count())
+    found = sides.join(counts.select(F.col("items").alias("antecedent"), F.col("n").alias("n_antecedent")), "antecedent").join(
+        counts.select(F.col("items").alias("both"), F.col("n").alias("n_both")), "both"
+    )
+    confidence = F.when(F.col("n_antecedent") > 0, F.col("n_both") / F.col("n_antecedent"))
+    holds = (F.col("n_both") >= needed) & F.coalesce(confidence >= min_confidence, F.lit(False))
+    return found.select(
+        "antecedent", "consequent", "confidence", "n_antecedent", "n_both", confidence.alias("new_confidence"), holds.alias("holds")
+    )

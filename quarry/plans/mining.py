@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import association as A
 from quarry.operators.baskets import baskets_attribute_value, baskets_from_strings
-from quarry.plans.staging import CONNECTIONS, CONNECTION_BASKET_COLUMNS, stage_connections_baskets
+from quarry.plans.staging import CONNECTIONS, CONNECTION_BASKET_COLUMNS, connection_baskets, stage_connections_baskets
 from quarry.session import fresh_path, memoized, read_table, table_version
 
 GROCERY_ITEMS = [f"item_{i:02d}" for i in range(1, 13)]
@@ -80,6 +80,12 @@ def attack_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.class_signatures(baskets, CONNECTIONS.label, CONNECTION_SUPPORT, CONNECTION_CONFIDENCE)
 
 
+def rules_holdout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules mined on the training capture still hold in the hold-out capture."""
+    baskets = connection_baskets(read_table(spark, data_dir, "connections_holdout"))
+    return A.check_rules(connection_association_rules(spark, data_dir), baskets, CONNECTION_SUPPORT, CONNECTION_CONFIDENCE)
+
+
 def baskets_raw_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipts as baskets without clean-up: nulls become the item 'null', text kept exactly."""
     return grocery_baskets(spark, data_dir, clean=False)

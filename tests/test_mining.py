@@ -118,3 +118,26 @@ def test_report_cuts_with_total_order(spark):
     assert [list(r["items"]) for r in itemsets] == [list(r["items"]) for r in everything[:3]]
     confidences = [r["confidence"] for r in rules]
     assert confidences == sorted(confidences, reverse=True)
+
+
+def test_rules_are_checked_against_a_plain_count(spark):
+    # Made-up baskets: repeats, an empty and a null one, and items that the rules don't name.
+    new = [["a", "b", "c"], ["a", "b"], ["a", "b"], ["b", "a", "x"], ["c"], [], None, ["c", "b"]]
+    mined = [(["a"], "b", 0.9), (["b"], "a", 0.8), (["a", "b"], "c", 0.7), (["b", "a"], "x", 0.6), (["gone"], "a", 0.5), (["c"], "b", 0.4)]
+    rules = spark.createDataFrame(mined, "antecedent array<string>, consequent string, confidence double")
+    got = A.check_rules(rules, spark.createDataFrame([(b,) for b in new], "features array<string>"), 0.25, 0.6)
+    want = set()
+    for antecedent, consequent, confidence in mined:
+        n = sum(set(antecedent) <= set(b or []) for b in new)
+        both = sum({*antecedent, consequent} <= set(b or []) for b in new)
+        share = both / n if n else None
+        want.add((tuple(sorted(antecedent)), consequent, confidence, n, both, share, both >= math.ceil(0.25 * len(new)) and bool(n) and share >= 0.6))
+    assert sorted(map(str, want)) == sorted(str((tuple(r[0]), *r[1:])) for r in got.collect())
+
+
+def test_itemset_counts_without_itemsets_or_baskets(spark):
+    baskets = spark.createDataFrame([(["a"],), ([],)], "features array<string>")
+    itemsets = spark.createDataFrame([([],), (["a"],), (["a", "b"],)], "items array<string>")
+    assert A.count_itemsets(baskets, itemsets.limit(0)).isEmpty()
+    assert {tuple(r["items"]): r["n"] for r in A.count_itemsets(baskets, itemsets).collect()} == {(): 2, ("a",): 1, ("a", "b"): 0}
+    assert {r["n"] for r in A.count_itemsets(baskets.limit(0), itemsets).collect()} == {0}
