@@ -9,7 +9,9 @@ column crosses; other columns stay in the JVM.
 * ``nearest_udf``: index of the nearest centre (lowest index on ties);
 * ``distances_udf``: the k distances of a row, as an array;
 * ``partial_sums``: a ``mapInArrow`` function that emits counts and component sums per
-  cluster (the map-side half of a Lloyd update; Spark adds them up).
+  cluster (the map-side half of a Lloyd update; Spark adds them up);
+* ``model_sums``, ``spread_sums`` and ``silhouette_sums``: the same for several models at once, whose centres
+  stand one after the other, and the sums that cost and silhouette follow from.
 """
 
 from __future__ import annotations
@@ -208,6 +210,75 @@ def partial_sums(centers: Sequence[Sequence[float]], name: str, with_sums: bool
     return run
 
 
+def _chosen(far: np.ndarray, models: Sequence[tuple[int, int]]) -> Iterator[np.ndarray]:
+    """For each model, given by its first centre and the end of its centres, the nearest one per row."""
+    return (first + np.argmin(far[:, first:end], axis=1) for first, end in models)
+
+
+def _records(clusters: np.ndarray, slots: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    columns = [pa.array(clusters, pa.int32()), pa.array(slots, pa.int32()), pa.array(values, pa.float64())]
+    return pa.RecordBatch.from_arrays(columns, names=["cluster", "slot", "value"])
+
+
+def model_sums(centers: np.ndarray, models: Sequence[tuple[int, int]]):
+    """A ``mapInArrow`` function: counts (slot -1) and component sums of each cluster of every model, Euclidean."""
+    k, width = centers.shape
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = sparse_rows(batch.column(0), width)
+            for cluster in _chosen(distances(rows, centers, SQUARED_EUCLIDEAN), models):
+                sizes = np.bincount(cluster, minlength=k)
+                held = np.flatnonzero(sizes)
+                yield _records(held, np.full(len(held), -1), sizes[held])
+                keys, sums = _sums(cluster.astype(np.int64)[rows.owner] * width + rows.slots, rows.values, k * width)
+                held = sums != 0
+                yield _records(keys[held] // width, keys[held] % width, sums[held])
+
+    return run
+
+
+def spread_sums(centers: np.ndarray, means: np.ndarray, models: Sequence[tuple[int, int]]):
+    """A ``mapInArrow`` function: squared distances of each cluster's rows to its centre (slot 0) and mean (slot 1), added up."""
+    k, width = centers.shape
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = sparse_rows(batch.column(0), width)
+            to_center, to_mean = (distances(rows, c, SQUARED_EUCLIDEAN) for c in (centers, means))
+            for cluster in _chosen(to_center, models):
+                for slot, far in enumerate((to_center, to_mean)):
+                    yield _records(np.arange(k), np.full(k, slot), np.bincount(cluster, far[np.arange(len(rows)), cluster], k))
+
+    return run
+
+
+def silhouette_sums(centers: np.ndarray, means: np.ndarray, spreads: np.ndarray, sizes: np.ndarray, models: Sequence[tuple[int, int]]):
+    """A ``mapInArrow`` function: the silhouettes of each cluster's rows, added up (slot 0).
+
+    The mean squared distance from a row to a cluster is that to the cluster's mean plus the cluster's own
+    mean squared distance to it (``spreads``), so no pair of rows is compared.
+    """
+    k, width = centers.shape
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = sparse_rows(batch.column(0), width)
+            each = np.arange(len(rows))
+            apart = np.where(sizes > 0, distances(rows, means, SQUARED_EUCLIDEAN) + spreads, np.inf)
+            for (first, end), cluster in zip(models, _chosen(distances(rows, centers, SQUARED_EUCLIDEAN), models)):
+                others = apart[:, first:end].copy()
+                others[each, cluster - first] = np.inf
+                n = sizes[cluster]
+                own, other = apart[each, cluster] * n / np.maximum(n - 1, 1), others.min(axis=1)
+                largest = np.maximum(own, other)
+                counted = (n > 1) & (largest > 0) & np.isfinite(other)
+                score = np.divide(other - own, largest, out=np.zeros(len(rows)), where=counted)
+                yield _records(np.arange(k), np.zeros(k), np.bincount(cluster, score, k))
+
+    return run
+
+
 def assemble_udf(blocks: Sequence[tuple[Column, int, bool]], width: int) -> Column:
     """Column: a sparse vector of ``width`` slots from (column, first slot, one-hot) blocks in slot order.
 

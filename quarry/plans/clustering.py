@@ -21,6 +21,7 @@ from quarry.functions.roles import numeric_columns, symbolic_columns
 from quarry.functions.vectors import as_array, as_parts
 from quarry.operators import encode as E
 from quarry.operators import kmeans as K
+from quarry.operators.cluster_count import choose_cluster_count
 from quarry.operators.tables import rows_at
 from quarry.plans.staging import CONNECTIONS, HEART_EXAMS, SUBSCRIBERS, TableSpec, staged
 from quarry.session import fresh_path, memoized, read_table, table_version
@@ -264,6 +265,12 @@ def clustering_report(spark: SparkSession, data_dir: str, k: int = 4, seed: int
     return _report(assigned, centers)
 
 
+def cluster_count_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribers clustered with every count from 2 to 10; the count with the best silhouette is marked."""
+    prepared = _numeric_vectors(read_table(spark, data_dir, "subscribers"), SUBSCRIBERS.key)
+    return choose_cluster_count(prepared, range(2, 11), seed=10, max_iter=20)
+
+
 def metric_clustering_report(
     spark: SparkSession, data_dir: str, k: int = 2, seed: int = 20, distance: str = D.MANHATTAN
 ) -> DataFrame:
