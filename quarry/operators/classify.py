@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import Estimator, PipelineModel
@@ -101,8 +102,14 @@ def fit_classifier(
     max_categories: int = 10,
 ) -> FittedClassifier:
     """Fit stages 1 to 4 on prepared rows (label, features vector)."""
-    if isinstance(learner, str):
-        learner = make_learner(learner)
+    return fit_classifiers(train, [learner], label_col, features_col, max_categories)[0]
+
+
+def fit_classifiers(
+    train: DataFrame, learners: Sequence[Estimator | str], label_col: str = "label", features_col: str = "features",
+    max_categories: int = 10,
+) -> list[FittedClassifier]:
+    """One classifier per learner, all from the same indexed training rows."""
     label_indexer = fit_label_indexer(train, label_col)
     vector_indexer = VectorIndexer(
         inputCol=features_col, outputCol=INDEXED_FEATURES, maxCategories=max_categories, handleInvalid="keep"
@@ -110,11 +117,11 @@ def fit_classifier(
     data = vector_indexer.transform(label_indexer.transform(train)).select(INDEXED_LABEL, INDEXED_FEATURES)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = learner.fit(data)
+        models = [(make_learner(learner) if isinstance(learner, str) else learner).fit(data) for learner in learners]
     finally:
         data.unpersist()
     decoder = IndexToString(inputCol="prediction", outputCol=PREDICTED_LABEL, labels=label_indexer.labelsArray[0])
-    return FittedClassifier(label_indexer, PipelineModel([vector_indexer, model, decoder]))
+    return [FittedClassifier(label_indexer, PipelineModel([vector_indexer, model, decoder])) for model in models]
 
 
 def evaluate_scored(scored: DataFrame) -> DataFrame:
@@ -205,6 +212,37 @@ def holdout_experiment(
     )
 
 
+def compare_classifiers(
+    prepared: DataFrame, learners: Sequence[str], positive: str, negative: str, seed: int = 10, weights: Sequence[float] = (0.9, 0.1),
+) -> DataFrame:
+    """Train every learner on the same rows and compare how well each finds ``positive`` among the same test rows.
+
+    (learner, n_train, n_test, tp, fp, fn, tn, accuracy, precision, recall, f1); a ratio without a base is 0. Rows with
+    another label or a negative feature, which naive Bayes can't take, are left out for all learners.
+    """
+    usable = F.col("label").isin(positive, negative) & F.forall(vector_to_array("features"), lambda x: x >= 0)
+    split = _labelled_parts(prepared.filter(usable).select("label", "features"), weights, seed, F.lit(False)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = (split.filter(F.col("__part") == part).select("label", "features") for part in ("train", "test"))
+        n_train = train.count()
+        fitted = fit_classifiers(spread(train), learners)
+        hits = [
+            classifier.scorer.transform(test).groupBy("label", PREDICTED_LABEL).agg(F.count("*").alias("n")).withColumn("learner", F.lit(name))
+            for name, classifier in zip(learners, fitted)
+        ]
+        cells = {(r["learner"], r["label"], r[PREDICTED_LABEL]): r["n"] for r in reduce(DataFrame.unionByName, hits).collect()}
+    finally:
+        split.unpersist()
+    ratio = lambda part, whole: part / whole if whole else 0.0
+    table = []
+    for name in learners:
+        tp, fp, fn, tn = (cells.get((name, *pair), 0) for pair in ((positive, positive), (negative, positive), (positive, negative), (negative, negative)))
+        n_test = tp + fp + fn + tn
+        table.append((name, n_train, n_test, tp, fp, fn, tn, ratio(tp + tn, n_test), ratio(tp, tp + fp), ratio(tp, tp + fn), ratio(2 * tp, 2 * tp + fp + fn)))
+    counts = ", ".join(f"{c} bigint" for c in ("n_train", "n_test", "tp", "fp", "fn", "tn"))
+    return prepared.sparkSession.createDataFrame(table, f"learner string, {counts}, accuracy double, precision double, recall double, f1 double")
+
+
 class TableClassifier:
     """A classifier for raw tables: fills, encoder, stages 2 to 4 in one pipeline."""
 

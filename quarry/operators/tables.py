@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.roles import numeric_columns, role_of, symbolic_columns, unique_name
+from quarry.session import fresh_path
 
 
 def table_profile(df: DataFrame) -> DataFrame:
@@ -132,14 +133,22 @@ def with_draw(df: DataFrame, draw_col: str, seed: int) -> DataFrame:
     """Add a number in [0, 1) to every row that depends on the row and the seed only.
 
     Equal rows are numbered and drawn separately, so a table gives the same draws on
-    any cluster and in any partitioning. Tables should carry a key: rows that are equal in
-    all columns meet in one task.
+    any cluster and in any partitioning. Only hashes of rows are counted by a shuffle; rows
+    stay where they are unless their hash repeats, and equal ones then meet in one task.
     """
     row_col, copy_col = unique_name(df, "row"), unique_name(df, "copy")
     hashed = df.withColumn(row_col, F.xxhash64(*df.columns))
-    numbered = hashed.withColumn(copy_col, F.row_number().over(Window.partitionBy(row_col).orderBy(row_col)))
+    path = fresh_path(df.sparkSession, "repeated-rows")
+    # Written, so that Spark knows the size and broadcasts only a short list.
+    hashed.groupBy(row_col).count().where("count > 1").select(row_col).write.parquet(path)
+    repeated = df.sparkSession.read.parquet(path)
+    numbered = hashed.withColumn(copy_col, F.lit(1))
+    if not repeated.isEmpty():
+        copies = hashed.join(repeated, row_col, "left_semi")
+        copies = copies.withColumn(copy_col, F.row_number().over(Window.partitionBy(row_col).orderBy(row_col)))
+        numbered = numbered.join(repeated, row_col, "left_anti").unionByName(copies)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_col, copy_col), 11) / F.lit(float(1 << 53))
-    return numbered.withColumn(draw_col, draw).drop(row_col, copy_col)
+    return numbered.withColumn(draw_col, draw).select(*df.columns, draw_col)
 
 
 def sample_rows(df: DataFrame, fraction: float, seed: int = 10) -> DataFrame:

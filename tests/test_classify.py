@@ -59,3 +59,16 @@ def test_table_classifier_scores_every_row_and_survives_reload(spark, tmp_path):
                                  "id bigint, proto string, bytes double, class string")
     evaluated, skipped = C.evaluate_table_classifier(model, test, "class")
     assert skipped == 2 and evaluated.count() == 1
+
+
+def test_classifiers_are_compared_on_the_same_rows(spark):
+    rows = [("yes" if i % 3 == 0 else "no", Vectors.dense([float(i % 3 == 0) * 5 + i % 2, float(i % 11)])) for i in range(300)]
+    odd = [("maybe", Vectors.dense([1.0, 1.0])), (None, Vectors.dense([1.0, 1.0])), ("yes", Vectors.dense([-1.0, 1.0]))]
+    learners = ["decision_tree", "random_forest", "logistic_regression", "naive_bayes", "linear_svm"]
+    found = C.compare_classifiers(spark.createDataFrame(rows + odd, ["label", "features"]), learners, "yes", "no").collect()
+    assert [r["learner"] for r in found] == learners
+    assert len({(r["n_train"], r["n_test"], r["tp"] + r["fn"]) for r in found}) == 1
+    for r in found:
+        assert r["n_train"] + r["n_test"] == 300 and r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["n_test"] > 0
+        assert r["accuracy"] == (r["tp"] + r["tn"]) / r["n_test"]
+    assert found[0]["accuracy"] == found[0]["precision"] == found[0]["recall"] == found[0]["f1"] == 1.0

@@ -20,6 +20,19 @@ def test_equal_rows_are_drawn_separately(spark):
     assert 500 < T.sample_rows(equal, 0.3).count() < 700
 
 
+def test_only_repeated_rows_are_shuffled(spark, tmp_path):
+    spark.range(500).selectExpr("id", "id % 7 AS v").write.parquet(str(tmp_path / "keyed"))
+    keyed = spark.read.parquet(str(tmp_path / "keyed"))
+    plan = T.sample_rows(keyed, 0.5)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    twice = keyed.unionByName(keyed.where("id < 20"))
+    drawn = T.with_draw(twice, "draw", 3)
+    assert drawn.count() == 520 == drawn.select("draw").distinct().count()
+    # Rows without a twin are drawn alike in both tables.
+    alone = T.with_draw(keyed, "draw", 3).where("id >= 20")
+    assert alone.exceptAll(drawn.where("id >= 20")).isEmpty()
+
+
 def test_classifier_leaves_out_a_column_without_values(spark):
     rows = [(i, float(i % 2), None, "even" if i % 2 == 0 else "odd") for i in range(60)]
     df = spark.createDataFrame(rows, "id long, a double, gone double, label string")
