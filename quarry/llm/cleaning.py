@@ -4,7 +4,8 @@ A line without words is layout and stays. Any other line fails as
 
 * navigation: more than one word in five is a menu separator or has several symbols;
 * boilerplate: it repeats an earlier line of the document, or tells of scripts, cookies or browsers;
-* unpunctuated: three words or more without a sentence mark at the end or inside.
+* unpunctuated: three words or more, none of which ends with a sentence mark of its script. Thai and Lao words
+  pass, as these scripts have no such marks.
 
 A document is rejected when its failed lines hold too much of its words, or when it is
 too short or too repetitive as a whole.
@@ -13,6 +14,7 @@ too short or too repetitive as a whole.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +26,12 @@ from quarry.llm import words
 
 SYMBOLS = "#*$%&|<>"
 _IS_SYMBOL = np.isin(np.arange(256), [ord(c) for c in SYMBOLS])
-_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?:;\"')"]) | (np.arange(256) >= 0x80)
+_ENDS = np.isin(np.arange(256), [ord(c) for c in ".!?:;\"')"])
+_MARK_NAMES = re.compile("FULL STOP|QUESTION|EXCLAMATION|COLON|ELLIPSIS|QUOTATION|PARENTHESIS|BRACKET|DANDA|SIGN KHAN|SIGN SECTION|MARK SHAD")
+#: Code points from U+0080 that end sentences or close quotes and brackets.
+_WIDE_ENDS = np.array([c for c in range(0x80, 0x20000) if unicodedata.category(chr(c))[0] == "P" and _MARK_NAMES.search(unicodedata.name(chr(c)))])
+#: Thai and Lao are written without sentence marks.
+_UNMARKED_SCRIPTS = (0x0E00, 0x0EFF)
 _CONTINUES = (np.arange(256) & 0xC0) == 0x80
 #: Phrases of page furniture, in lower case.
 BOILERPLATE = re.compile(rb"enable javascript|javascript is disabled|accept (all )?cookies|uses cookies|cookie policy|your browser|skip to (main )?content")
@@ -59,6 +66,23 @@ def _lines(found: words.Words, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, first
 
 
+def _sentence_ends(found: words.Words) -> np.ndarray:
+    """Whether each word ends with a sentence mark, in any script."""
+    last = found.ends - 1
+    ended = _ENDS[found.data[last]]
+    wide = np.flatnonzero(found.data[last] >= 0x80)
+    code, inside = np.zeros(len(wide), np.int64), np.ones(len(wide), bool)
+    # UTF-8 backwards: six bits from each following byte, then the rest from the first byte.
+    for step in range(4):
+        byte = found.data[np.maximum(last[wide] - step, 0)].astype(np.int64)
+        follows = (byte & 0xC0) == 0x80
+        code += np.where(inside, (byte & np.where(follows, 0x3F, 0x3F >> step)) << (6 * step), 0)
+        inside &= follows
+    first, end = _UNMARKED_SCRIPTS
+    ended[wide] = np.isin(code, _WIDE_ENDS) | ((code >= first) & (code <= end))
+    return ended
+
+
 def judge(texts: pa.Array) -> dict[str, object]:
     """The measures of every text and its text without the failed lines."""
     found, offsets = words.split(texts), words.text_bytes(texts)[1]
@@ -90,7 +114,7 @@ def judge(texts: pa.Array) -> dict[str, object]:
     in_word = symbol_count[found.ends] - symbol_count[found.starts]
     marked = (in_word > 1) | ((in_word == 1) & (found.ends - found.starts == 1))
     navigation = 5 * _sums(marked, word_cuts) > line_words
-    ended = _sums(_ENDS[data[found.ends - 1]], word_cuts) > 0 if len(found) else np.zeros(len(line_starts), bool)
+    ended = _sums(_sentence_ends(found), word_cuts) > 0 if len(found) else np.zeros(len(line_starts), bool)
     failed = (line_words > 0) & (duplicate | navigation | ((line_words > 2) & ~ended))
     raw = data.tobytes()
     for hit in BOILERPLATE.finditer(raw.lower()):

@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,3 +215,29 @@ def test_items_with_all_allowed_edits_are_found(spark, length, percent):
 @pytest.mark.parametrize("operator", [jaccard.similar_documents, passages.remove_recurring_passages, mixing.mix_sources, cleaning.clean_lines])
 def test_empty_tables_give_empty_results(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_lines_are_judged_by_the_sentence_marks_of_their_script():
+    # Made-up menus and sentences; a line with fewer than three words is never unpunctuated.
+    menus = ["Главная Новости Погода Спорт", "首页 新闻 体育 天气", "Inicio Música Canción Menú", "Startseite Menü Café é"]
+    prose = [
+        "Сегодня в городе шёл дождь…", "今天 下雨 了。", "क्या यह ठीक है।", "هل هذا صحيح تماما؟", "Er sagte leise „ja“", "วันนี้ ฝน ตก ที่นี่", "𝒜 𝒜 𝒜 end.",
+        "今天下雨了。我们在家。",
+    ]
+    found = cleaning.judge(pa.array(menus + prose))
+    assert [lost > 0 for lost in found["n_lost_words"].tolist()] == [True] * len(menus) + [False] * len(prose)
+
+
+def test_line_measures_equal_a_plain_count():
+    rng = random.Random(12)
+    parts = ["a", "b", "é", "语", "#x", "|", "<b>", "$", "𝒜.", "\u00a0", " ", "  ", "\t", "\n", "\n", "\r\n", "\x0b"]
+    texts = ["", "\n\n", "a", None] + ["".join(p + rng.choice(["", " "]) for p in rng.choices(parts, k=rng.randrange(60))) for _ in range(400)]
+    found = cleaning.judge(pa.array([t or "" for t in texts]))
+    for k, text in enumerate(t or "" for t in texts):
+        split = WORD.findall(text)
+        windows = Counter(zip(split, split[1:], split[2:]))
+        repeated = {i + j for i, w in enumerate(zip(split, split[1:], split[2:])) if windows[w] > 1 for j in range(3)}
+        lines = [line for line in text.split("\n") if WORD.search(line)]
+        want = (len(split), sum(map(len, split)), sum(c in "#*$%&|<>" for c in text), len(lines) - len(set(lines)), len(repeated))
+        got = tuple(int(found[c][k]) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"))
+        assert got == want, text
