@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import words
 from quarry.llm.recurring import recurring_places
-from quarry.llm.store import materialize
+from quarry.llm.store import fragment_count, materialize
 
 PHRASE = 12
 PASSAGE_WORDS = 100_000
@@ -177,8 +177,9 @@ def remove_recurring_passages(docs: DataFrame, id_column: str = "doc_id", text_c
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     rows = rows.select(F.xxhash64("id", "text").alias("row"), "id", "text")
-    phrases = materialize(recurring_places(rows.select("row", "text"), _find_anchors(window)))
+    fragments = fragment_count(docs, text_column)
+    phrases = materialize(recurring_places(rows.select("row", "text"), _find_anchors(window), fragments))
     suspects = rows.select("row", "text").join(phrases, "row")
-    passages = materialize(recurring_places(suspects, _find_windows(window)))
+    passages = materialize(recurring_places(suspects, _find_windows(window), fragments))
     schema = f"id {docs.schema[id_column].dataType.simpleString()}, n_words long, n_removed long, text string"
     return rows.join(passages, "row", "left").mapInArrow(_remove(window), schema)

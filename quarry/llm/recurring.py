@@ -16,6 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.words import mix
+
 _DEALT = "fragment int, slice long, rows binary, places binary, keys binary"
 _MET = "slice long, rows binary, places binary"
 _FIELDS = [("fragment", pa.int32()), ("slice", pa.int64()), ("rows", pa.binary()), ("places", pa.binary()), ("keys", pa.binary())]
@@ -39,16 +41,16 @@ def _deal(find: Callable, fragments: int):
             length = np.diff(np.r_[begin, len(keys)])
             again = np.repeat(length > 1, length)
             # Brings together what comes back for these rows; copies elsewhere have a name of their own.
-            name = task + number
+            name = int(mix(np.array([task + number], np.uint64)).astype(np.int64)[0])
             parts = []
             if again.any():
-                home = int(keys[again][0] % np.uint64(fragments))
-                parts.append((home, name, rows[again].tobytes(), places[again].tobytes(), b""))
+                parts.append((name % fragments, name, rows[again].tobytes(), places[again].tobytes(), b""))
             rows, places, keys = rows[begin], np.where(length > 1, _UNOWNED, places[begin]).astype(np.int32), keys[begin]
             cuts = np.searchsorted(keys, np.arange(fragments, dtype=np.uint64) * np.uint64((1 << 64) // fragments))
-            for k, (start, end) in enumerate(zip(cuts, [*cuts[1:], len(keys)])):
-                if start < end:
-                    parts.append((k, name, rows[start:end].tobytes(), places[start:end].tobytes(), keys[start:end].tobytes()))
+            cuts = np.append(cuts, len(keys))
+            for k in np.flatnonzero(np.diff(cuts)).tolist():
+                part = slice(cuts[k], cuts[k + 1])
+                parts.append((k, name, rows[part].tobytes(), places[part].tobytes(), keys[part].tobytes()))
             yield _batch(parts)
 
     return deal
@@ -86,13 +88,13 @@ def _gather(table: pa.Table) -> pa.Table:
     return pa.table({"row": rows[begin], "places": lists})
 
 
-def recurring_places(df: DataFrame, find: Callable) -> DataFrame:
+def recurring_places(df: DataFrame, find: Callable, fragments: int) -> DataFrame:
     """(row, places): for each row, its places (array<array<int>>) whose key occurs elsewhere too.
 
     `find(batch)` turns a record batch of `df` into (row ids int64, places int32, keys
     uint64) arrays. Places are not negative. Rows without a recurring key don't appear.
+    One task holds the keys of one of the `fragments`.
     """
-    fragments = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = df.mapInArrow(_deal(find, fragments), _DEALT).groupBy("fragment").applyInArrow(_meet, _MET)
     gathered = met.groupBy("slice").applyInArrow(_gather, "row long, places array<int>")
     # Rows that share an id are copies with the same places, which are kept once.

@@ -6,6 +6,9 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+FRAGMENT_BYTES = 64 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,3 +35,12 @@ def materialize(df: DataFrame) -> DataFrame:
     spark, path = df.sparkSession, shared_folder(df.sparkSession)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def fragment_count(docs: DataFrame, text_column: str = "text") -> int:
+    """How many fragments to deal the hashes of these texts to, so that each stays within a task's memory.
+
+    A fragment takes the hashes of about 64 MB of text, however large the table; there is at least one per shuffle partition.
+    """
+    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // FRAGMENT_BYTES))

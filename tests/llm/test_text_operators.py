@@ -88,7 +88,7 @@ def test_copies_of_a_slice_are_gathered_apart(spark):
     rows = spark.createDataFrame([(k // 2,) for k in range(12)], "row long").repartition(3)
     dealt = rows.mapInArrow(recurring._deal(find, 4), recurring._DEALT)
     assert dealt.select("slice").distinct().count() == 12
-    found = {r["row"]: r["places"] for r in recurring.recurring_places(rows, find).collect()}
+    found = {r["row"]: r["places"] for r in recurring.recurring_places(rows, find, 4).collect()}
     assert found == {k: [list(range(50))] for k in range(6)}
 
 
