@@ -11,10 +11,13 @@ summed per document and per pair:
 2. What remains is ordered by document frequency. Two sets that reach the
    similarity share a shingle among the rarest few of each, so documents meet
    only there, in groups named by their least document.
-3. Within a group, overlaps are matrix products of 0/1 rows, one product per
-   fragment of the group's shingles, added up. A group hands on only the links
-   that join its documents, never all its pairs; large groups are cut into
-   blocks that are compared in separate tasks.
+3. Every document is paired with its group's least document. The shingles of both
+   meet fragment by fragment, each fragment counts its part of the overlap, and the
+   parts are summed per pair. Large groups are spread over tasks by fragment and by lot.
+4. Documents that don't link with their group's least one are compared with the rest of
+   the group in blocks. There overlaps are matrix products of 0/1 rows, one product per
+   range of shingles, added up. A block hands on only the links that join its documents,
+   never all its pairs.
 
 No pair that reaches the similarity is lost, and copies cost one row each.
 """
@@ -31,12 +34,15 @@ from pyspark.sql import functions as F
 
 from quarry.llm import words
 from quarry.llm.components import connected_components
-from quarry.llm.store import materialize
+from quarry.llm.store import fragment_count, materialize
 
 TOKEN_BITS = 48
 SLICE = 2 << 20
 BLOCK_TOKENS = 1 << 18
 COLUMNS = 2048
+FRAGMENT_BITS = 3
+PAIR_FRAGMENTS = 1 << FRAGMENT_BITS
+PAIRS_PER_LOT = 1000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -94,27 +100,25 @@ def _deal(fragments: int, size: int):
             shared = np.bincount(owner[common], minlength=len(ids))
             tokens, owner = tokens[new], np.where(copies > 1, -1, owner[new]).astype(np.int32)
             cuts = np.searchsorted(tokens, np.arange(fragments + 1, dtype=np.uint64) * np.uint64((1 << TOKEN_BITS) // fragments + 1))
-            home = int(marks.sum() % np.uint64(fragments))
             # Names the slice when its counts come back.
             name = int((words.run_hashes(ids.view(np.uint64), len(ids))[0] ^ marks.sum()).astype(np.int64))
+            home = name % fragments
             out = []
-            for k in range(fragments):
-                part = slice(cuts[k], cuts[k + 1])
-                if k == home or cuts[k] < cuts[k + 1]:
-                    own = owner[part]
-                    named = np.unique(own[own >= 0])
-                    out.append(
-                        (
-                            k,
-                            name,
-                            (ids if k == home else ids[named]).tobytes(),
-                            sizes.astype(np.int64).tobytes() if k == home else b"",
-                            marks.tobytes() if k == home else b"",
-                            shared.astype(np.int64).tobytes() if k == home else b"",
-                            (own if k == home else np.where(own >= 0, np.searchsorted(named, own), -1)).astype(np.int32).tobytes(),
-                            tokens[part].astype(np.uint32).tobytes(),
-                        )
+            for k in np.union1d(np.flatnonzero(np.diff(cuts)), home).tolist():
+                own = owner[cuts[k] : cuts[k + 1]]
+                named = np.unique(own[own >= 0])
+                out.append(
+                    (
+                        k,
+                        name,
+                        (ids if k == home else ids[named]).tobytes(),
+                        sizes.astype(np.int64).tobytes() if k == home else b"",
+                        marks.tobytes() if k == home else b"",
+                        shared.astype(np.int64).tobytes() if k == home else b"",
+                        (own if k == home else np.where(own >= 0, np.searchsorted(named, own), -1)).astype(np.int32).tobytes(),
+                        tokens[cuts[k] : cuts[k + 1]].astype(np.uint32).tobytes(),
                     )
+                )
             names = ["fragment", "slice", "ids", "sizes", "marks", "shared", "owners", "tokens"]
             kinds = [pa.int32(), pa.int64()] + [pa.binary()] * 6
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*out), kinds)], names)
@@ -156,7 +160,7 @@ def profile(docs: DataFrame, size: int = 5) -> DataFrame:
     `size` is the number of distinct shingles, `mark` a hash of the whole set, and
     `shared` how many of its shingles some other document holds (never too few).
     """
-    fragments = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fragments = fragment_count(docs)
     dealt = docs.select("id", "text").mapInArrow(_deal(fragments, size), _PART)
     counted = dealt.groupBy("fragment").applyInArrow(_count_fragment, _COUNTED)
     summed = counted.groupBy("slice").applyInArrow(_sum_slice, "id long, size long, mark long, shared long")
@@ -168,8 +172,13 @@ def _sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (part for batch in batches for part in _rows(batch)):
             tokens, first = shingle_sets(rows.column("text"), size)
-            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(tokens.astype(np.int64)))
-            yield pa.RecordBatch.from_arrays([rows.column("id"), lists], ["id", "tokens"])
+            # Tokens ascend within a text, so each fragment is one range of them.
+            owner = np.repeat(np.arange(rows.num_rows), np.diff(first))
+            fragment = (tokens >> np.uint64(TOKEN_BITS - FRAGMENT_BITS)).astype(np.int64)
+            cuts = np.searchsorted(owner * PAIR_FRAGMENTS + fragment, np.arange(rows.num_rows * PAIR_FRAGMENTS + 1))
+            parts = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(tokens.astype(np.int64)))
+            texts = pa.array(np.arange(rows.num_rows + 1, dtype=np.int32) * np.int32(PAIR_FRAGMENTS))
+            yield pa.RecordBatch.from_arrays([rows.column("id"), pa.ListArray.from_arrays(texts, parts)], ["id", "parts"])
 
     return sets
 
@@ -243,18 +252,30 @@ def _meeting_groups(sets: DataFrame, percent: int) -> DataFrame:
     return ordered.join(leaders, "token").select("leader", "id").distinct()
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect every component of the documents in sets (id, tokens)."""
-    groups = materialize(_meeting_groups(sets, percent))
-    members = groups.join(sets, "id")
-    led = members.where("id <> leader").join(sets.select(F.col("id").alias("leader"), F.col("tokens").alias("lead")), "leader")
-    both = F.size(F.array_intersect("tokens", "lead"))
-    tested = materialize(
-        led.select(
-            "leader", "id", F.size("tokens").alias("n"),
-            (100 * both >= percent * (F.size("tokens") + F.size("lead") - both)).alias("linked"),
-        )
+def _leader_overlaps(groups: DataFrame, parts: DataFrame) -> DataFrame:
+    """(leader, id, n, m, both): set sizes and overlap of every document and its leader, summed over fragments.
+
+    A group's documents are dealt to lots, and each lot has its own copy of the leader's shingles,
+    so no task has to hold a whole group.
+    """
+    lots = groups.groupBy("leader").agg(F.ceil(F.count("*") / PAIRS_PER_LOT).cast("int").alias("lots"))
+    dealt = groups.where("id <> leader").join(lots, "leader").withColumn("lot", F.pmod(F.xxhash64("id"), F.col("lots")).cast("int"))
+    members = dealt.join(parts, "id").select("leader", "lot", "id", F.posexplode("parts").alias("fragment", "tokens"))
+    leaders = lots.join(parts.withColumnRenamed("id", "leader"), "leader")
+    leaders = leaders.select("leader", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot"), "parts")
+    leaders = leaders.select("leader", "lot", F.posexplode("parts").alias("fragment", "lead"))
+    counted = members.join(leaders, ["leader", "lot", "fragment"]).select(
+        "leader", "id", F.size("tokens").alias("n"), F.size("lead").alias("m"), F.size(F.array_intersect("tokens", "lead")).alias("both")
     )
+    return counted.groupBy("leader", "id").agg(*[F.sum(c).alias(c) for c in ("n", "m", "both")])
+
+
+def _links(parts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect every component of the documents in parts (id, parts: shingles by fragment)."""
+    sets = parts.select("id", F.flatten("parts").alias("tokens"))
+    groups = materialize(_meeting_groups(sets, percent))
+    linked = (100 * F.col("both") >= percent * (F.col("n") + F.col("m") - F.col("both"))).alias("linked")
+    tested = materialize(_leader_overlaps(groups, parts).select("leader", "id", "n", linked))
     # Members linked with the leader are connected already. The others still have to meet all members.
     blocks = lambda n: F.greatest(F.lit(1), F.ceil(n / BLOCK_TOKENS)).cast("int")
     open_groups = (
@@ -286,7 +307,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     profiles = materialize(profile(docs, shingle_words))
     near = profiles.where(f"size > 0 and 100 * shared >= {percent} * size")
     classes = materialize(near.groupBy("size", "mark").agg(F.min("id").alias("first")))
-    sets = docs.join(classes.select(F.col("first").alias("id")), "id", "left_semi").mapInArrow(_sets(shingle_words), "id long, tokens array<long>")
+    sets = docs.join(classes.select(F.col("first").alias("id")), "id", "left_semi").mapInArrow(_sets(shingle_words), "id long, parts array<array<long>>")
     components = connected_components(_links(materialize(sets), percent))
     reached = classes.join(components.withColumnRenamed("node", "first"), "first", "left")
     reached = reached.select("size", "mark", F.coalesce("component", "first").alias("component"))
