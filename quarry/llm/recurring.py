@@ -46,7 +46,7 @@ def _deal(find: Callable, fragments: int):
             if again.any():
                 parts.append((name % fragments, name, rows[again].tobytes(), places[again].tobytes(), b""))
             rows, places, keys = rows[begin], np.where(length > 1, _UNOWNED, places[begin]).astype(np.int32), keys[begin]
-            cuts = np.searchsorted(keys, np.arange(fragments, dtype=np.uint64) * np.uint64((1 << 64) // fragments))
+            cuts = np.searchsorted(keys, np.arange(fragments, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // fragments))
             cuts = np.append(cuts, len(keys))
             for k in np.flatnonzero(np.diff(cuts)).tolist():
                 part = slice(cuts[k], cuts[k + 1])
