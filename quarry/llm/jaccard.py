@@ -36,7 +36,6 @@ from quarry.llm import words
 from quarry.llm.components import connected_components
 from quarry.llm.store import fragment_count, materialize
 
-TOKEN_BITS = 48
 SLICE = 2 << 20
 BLOCK_TOKENS = 1 << 18
 COLUMNS = 2048
@@ -46,7 +45,7 @@ PAIRS_PER_LOT = 1000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each text as 48-bit hashes: (tokens, first token of each text).
+    """Distinct shingles of each text as 64-bit hashes: (tokens, first token of each text).
 
     Tokens of a text are in ascending order; at most 65,536 texts go in one call. A text with fewer than `size` words has its
     whole word sequence as its only shingle, and a text without words has none.
@@ -61,10 +60,12 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         if len(short):
             owners.append(short)
             tokens.append(words.run_hashes(hashes, n)[found.first[short]])
-    owner, token = np.concatenate(owners).astype(np.uint64), np.concatenate(tokens)
-    keyed = np.unique(token >> np.uint64(64 - TOKEN_BITS) | owner << np.uint64(TOKEN_BITS))
-    first = np.searchsorted(keyed, np.arange(len(counts) + 1, dtype=np.uint64) << np.uint64(TOKEN_BITS))
-    return keyed & np.uint64((1 << TOKEN_BITS) - 1), first
+    owner, token = np.concatenate(owners).astype(np.uint16), np.concatenate(tokens)
+    order = np.argsort(token)
+    order = order[np.argsort(owner[order], kind="stable")]
+    owner, token = owner[order], token[order]
+    new = np.r_[True, (owner[1:] != owner[:-1]) | (token[1:] != token[:-1])][: len(token)]
+    return token[new], np.searchsorted(owner[new], np.arange(len(counts) + 1))
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -99,7 +100,8 @@ def _deal(fragments: int, size: int):
             common = np.repeat(copies > 1, copies)
             shared = np.bincount(owner[common], minlength=len(ids))
             tokens, owner = tokens[new], np.where(copies > 1, -1, owner[new]).astype(np.int32)
-            cuts = np.searchsorted(tokens, np.arange(fragments + 1, dtype=np.uint64) * np.uint64((1 << TOKEN_BITS) // fragments + 1))
+            cuts = np.searchsorted(tokens, np.arange(fragments, dtype=np.uint64) * np.uint64(((1 << 64) - 1) // fragments))
+            cuts = np.append(cuts, len(tokens))
             # Names the slice when its counts come back.
             name = int((words.run_hashes(ids.view(np.uint64), len(ids))[0] ^ marks.sum()).astype(np.int64))
             home = name % fragments
@@ -174,9 +176,11 @@ def _sets(size: int):
             tokens, first = shingle_sets(rows.column("text"), size)
             # Tokens ascend within a text, so each fragment is one range of them.
             owner = np.repeat(np.arange(rows.num_rows), np.diff(first))
-            fragment = (tokens >> np.uint64(TOKEN_BITS - FRAGMENT_BITS)).astype(np.int64)
+            fragment = (tokens >> np.uint64(64 - FRAGMENT_BITS)).astype(np.int64)
             cuts = np.searchsorted(owner * PAIR_FRAGMENTS + fragment, np.arange(rows.num_rows * PAIR_FRAGMENTS + 1))
-            parts = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(tokens.astype(np.int64)))
+            # With the top bit turned, signed numbers keep the order of the hashes.
+            signed = (tokens ^ np.uint64(1 << 63)).view(np.int64)
+            parts = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(signed))
             texts = pa.array(np.arange(rows.num_rows + 1, dtype=np.int32) * np.int32(PAIR_FRAGMENTS))
             yield pa.RecordBatch.from_arrays([rows.column("id"), pa.ListArray.from_arrays(texts, parts)], ["id", "parts"])
 

@@ -88,8 +88,19 @@ def test_copies_of_a_slice_are_gathered_apart(spark):
     rows = spark.createDataFrame([(k // 2,) for k in range(12)], "row long").repartition(3)
     dealt = rows.mapInArrow(recurring._deal(find, 4), recurring._DEALT)
     assert dealt.select("slice").distinct().count() == 12
-    found = {r["row"]: r["places"] for r in recurring.recurring_places(rows, find, 4).collect()}
-    assert found == {k: [list(range(50))] for k in range(6)}
+    for fragments in (1, 4):
+        found = {r["row"]: r["places"] for r in recurring.recurring_places(rows, find, fragments).collect()}
+        assert found == {k: [list(range(50))] for k in range(6)}
+
+
+def test_shingle_sets_equal_counted_shingles():
+    texts = [None, "", "a", "a b c", "A b c d e", "a b c d e a b c d e a b c d e", "x " * 3000]
+    tokens, first = jaccard.shingle_sets(pa.array(texts), 5)
+    for text, start, end in zip(texts, first[:-1], first[1:]):
+        found = (text or "").split()
+        runs = {tuple(found[i : i + 5]) for i in range(max(1, len(found) - 4))} if found else set()
+        assert end - start == len(runs)
+        assert list(tokens[start:end]) == sorted(set(tokens[start:end]))
 
 
 def test_mix_meets_targets_and_repeats(docs, texts):
