@@ -1,4 +1,7 @@
-"""Frequent itemsets and association rules with Spark's parallel FP-growth.
+"""Frequent itemsets and association rules by pattern growth over DataFrames.
+
+Like FP-growth, sets grow from frequent ones only, each within the baskets that hold it. Equal baskets are counted
+once and weighted, and what was found is stored, so that rules and reports don't mine again.
 
 An itemset is frequent when at least ``ceil(min_support * n)`` baskets hold all
 its items, ``n`` counting every basket (repeats and empty baskets included).
@@ -9,9 +12,9 @@ itemsets and antecedents are sorted by code point so results are comparable.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,28 +33,68 @@ RULE_SCHEMA = T.StructType(
 )
 
 
+@dataclass(frozen=True)
+class FrequentItemsets:
+    """Mined itemsets (items sorted by code point, freq), the number of baskets and the confidence that rules need."""
+
+    itemsets: DataFrame
+    n_baskets: int
+    min_confidence: float
+
+
 def fit_fpgrowth(
     baskets: DataFrame, min_support: float, min_confidence: float = 0.8, items_col: str = "features"
-) -> FPGrowthModel:
-    """Fit FP-growth on a basket column (arrays without repeats; never null)."""
-    data = baskets.select(F.coalesce(F.col(items_col), F.array().cast("array<string>")).alias(items_col))
-    return FPGrowth(itemsCol=items_col, minSupport=min_support, minConfidence=min_confidence).fit(data)
+) -> FrequentItemsets:
+    """Mine the frequent itemsets of a basket column; a null basket counts as empty.
+
+    Each found set goes on with the later items of the baskets that hold it. Work follows the sum of the
+    found sets' frequencies, and no task holds more than its rows.
+    """
+    spark, path = baskets.sparkSession, fresh_path(baskets.sparkSession, "itemsets")
+    none = F.array().cast("array<string>")
+    sorted_items = F.array_sort(F.array_distinct(F.coalesce(F.col(items_col), none))).alias("rest")
+    baskets.select(sorted_items).groupBy("rest").agg(F.count("*").alias("n")).write.parquet(f"{path}/baskets")
+    matches = spark.read.parquet(f"{path}/baskets")
+    n_baskets = matches.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    needed = max(1, math.ceil(min_support * n_baskets))
+    single = matches.select(F.explode("rest").alias("item"), "n").groupBy("item").agg(F.sum("n").alias("freq"))
+    # At most the mean basket size divided by the support.
+    common = [r["item"] for r in single.where(F.col("freq") >= needed).select("item").collect()]
+    rest = F.array_intersect("rest", F.lit(common) if common else none).alias("rest")
+    matches, size = matches.select(none.alias("items"), rest, "n").groupBy("items", "rest").agg(F.sum("n").alias("n")), 0
+    while True:
+        size += 1
+        grown = matches.select("items", "rest", "n", F.posexplode("rest").alias("place", "item"))
+        later = F.expr("slice(rest, place + 2, size(rest))").alias("rest")
+        grown = grown.select(F.array_append("items", F.col("item")).alias("items"), later, "n").groupBy("items", "rest").agg(F.sum("n").alias("n"))
+        grown.write.parquet(f"{path}/grown/{size}")
+        grown = spark.read.parquet(f"{path}/grown/{size}")
+        counts = grown.groupBy("items").agg(F.sum("n").alias("freq"))
+        counts.where(F.col("freq") >= needed).write.parquet(f"{path}/found/size={size}")
+        found = spark.read.parquet(f"{path}/found/size={size}")
+        if found.isEmpty():
+            break
+        matches = grown.where(F.size("rest") > 0).join(found.select("items"), "items", "left_semi")
+    return FrequentItemsets(spark.read.parquet(f"{path}/found").select("items", "freq"), n_baskets, min_confidence)
 
 
-def frequent_itemsets(model: FPGrowthModel) -> DataFrame:
+def frequent_itemsets(model: FrequentItemsets) -> DataFrame:
     """(items sorted by code point, freq)."""
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint"))
+    return model.itemsets
 
 
-def association_rules(model: FPGrowthModel) -> DataFrame:
+def association_rules(model: FrequentItemsets) -> DataFrame:
     """(antecedent sorted, consequent, confidence, lift, support), every rule, not cut."""
-    rules = model.associationRules
+    n = F.lit(float(model.n_baskets))
+    whole = model.itemsets.where(F.size("items") > 1).select("items", "freq", F.explode("items").alias("consequent"))
+    sides = whole.select(F.array_remove("items", F.col("consequent")).alias("antecedent"), "consequent", "freq")
+    antecedents = model.itemsets.select(F.col("items").alias("antecedent"), F.col("freq").alias("n_antecedent"))
+    singles = model.itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("consequent"), F.col("freq").alias("n_consequent"))
+    confidence = F.col("freq") / F.col("n_antecedent")
+    rules = sides.join(antecedents, "antecedent").join(singles, "consequent").where(confidence >= model.min_confidence)
     return rules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.element_at("consequent", 1).alias("consequent"),
-        F.col("confidence").cast("double"),
-        F.col("lift").cast("double"),
-        F.col("support").cast("double"),
+        "antecedent", "consequent", confidence.alias("confidence"),
+        (confidence / (F.col("n_consequent") / n)).alias("lift"), (F.col("freq") / n).alias("support"),
     )
 
 

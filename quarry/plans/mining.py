@@ -6,7 +6,6 @@ settings for attribute baskets); grocery receipts at support and confidence 0.01
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowthModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,16 +25,16 @@ def grocery_baskets(spark: SparkSession, data_dir: str, clean: bool = True) -> D
     return baskets_from_strings(receipts, GROCERY_ITEMS, key=["basket_id"], clean=clean, output_col="items")
 
 
-def _connection_model(spark: SparkSession, data_dir: str) -> FPGrowthModel:
-    def build() -> FPGrowthModel:
+def _connection_model(spark: SparkSession, data_dir: str) -> A.FrequentItemsets:
+    def build() -> A.FrequentItemsets:
         baskets = stage_connections_baskets(spark, data_dir)
         return A.fit_fpgrowth(baskets, CONNECTION_SUPPORT, CONNECTION_CONFIDENCE, "features")
 
     return memoized(spark, ("fpgrowth", table_version(spark, data_dir, "connections")), build)
 
 
-def _grocery_model(spark: SparkSession, data_dir: str) -> FPGrowthModel:
-    def build() -> FPGrowthModel:
+def _grocery_model(spark: SparkSession, data_dir: str) -> A.FrequentItemsets:
+    def build() -> A.FrequentItemsets:
         baskets = grocery_baskets(spark, data_dir)
         return A.fit_fpgrowth(baskets, GROCERY_SUPPORT, GROCERY_CONFIDENCE, "items")
 
@@ -91,7 +90,7 @@ def baskets_raw_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return grocery_baskets(spark, data_dir, clean=False)
 
 
-def association_report(model: FPGrowthModel, top: int = 20) -> DataFrame:
+def association_report(model: A.FrequentItemsets, top: int = 20) -> DataFrame:
     """The ``top`` most frequent itemsets and the ``top`` most confident rules, as one table.
 
     Orders are total, so the cut is fixed: itemsets by frequency, then size

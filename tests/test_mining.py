@@ -92,6 +92,14 @@ def test_predictions_match_every_rule_tried_on_every_basket(spark):
     assert len(without_rules) == len(RECEIPTS) and all(r["prediction"] == [] for r in without_rules)
 
 
+def test_itemsets_are_mined_once(spark):
+    baskets = spark.createDataFrame([(["a", "b"],), (["b", "a"],), (["c"],), (None,)], "features array<string>")
+    model = A.fit_fpgrowth(baskets, 0.5, 0.5)
+    assert {(*r["items"], r["freq"]) for r in A.frequent_itemsets(model).collect()} == {("a", 2), ("b", 2), ("a", "b", 2)}
+    assert A.frequent_itemsets(model).inputFiles()
+    assert A.frequent_itemsets(A.fit_fpgrowth(baskets.limit(0), 0.5)).isEmpty()
+
+
 def test_rules_round_trip(spark, tmp_path):
     df = spark.createDataFrame(RECEIPTS, "id bigint, a string, b string, c string, d string")
     baskets = baskets_from_strings(df, ["a", "b", "c", "d"], ["id"], output_col="items")
