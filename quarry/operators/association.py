@@ -105,7 +105,8 @@ def predict_consequents(
     minus its own items, sorted by code point (empty when none, null for a null basket).
 
     Each rule waits at the rarest item of its antecedent, so very common items meet
-    only the rules that consist of them. Equal baskets are worked out once.
+    only the rules that consist of them. Equal baskets are worked out once, and meet their
+    predictions in a merge join: packed predictions look small, but would fill the memory of one process.
     """
     basket_col = unique_name(baskets, "basket")
     suggested_col = unique_name(baskets, "suggested")
@@ -121,7 +122,11 @@ def predict_consequents(
         .groupBy("rarest.item")
         .agg(F.collect_list(F.struct("antecedent", "consequent")).alias("rules"))
     )
-    met = F.filter("rules", lambda r: F.size(F.array_except(r["antecedent"], basket)) == 0)
+    # Written, so that Spark knows the rules' size and broadcasts only few of them.
+    path = fresh_path(baskets.sparkSession, "waiting-rules")
+    waiting.write.parquet(path)
+    waiting = baskets.sparkSession.read.parquet(path)
+    met = F.filter("rules", lambda r: (F.size(r["antecedent"]) == 1) | (F.size(F.array_except(r["antecedent"], basket)) == 0))
     suggested = (
         held.join(waiting, "item")
         .select(basket_col, F.transform(met, lambda r: r["consequent"]).alias("found"))
@@ -130,7 +135,7 @@ def predict_consequents(
     )
     none = F.array().cast("array<string>")
     new = F.array_except(F.coalesce(F.col(suggested_col), none), F.col(items_col))
-    joined = baskets.join(suggested, F.col(items_col) == basket, "left")
+    joined = baskets.join(suggested.hint("merge"), F.col(items_col) == basket, "left")
     return joined.withColumn(output_col, F.array_sort(new)).drop(basket_col, suggested_col)
 
 

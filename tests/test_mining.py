@@ -92,6 +92,16 @@ def test_predictions_match_every_rule_tried_on_every_basket(spark):
     assert len(without_rules) == len(RECEIPTS) and all(r["prediction"] == [] for r in without_rules)
 
 
+def test_predictions_are_not_gathered_in_one_process(spark, capsys):
+    baskets = spark.createDataFrame([(1, ["a", "b"]), (2, ["a"])], "id bigint, items array<string>")
+    rules = spark.createDataFrame([(["a"], "b", 1.0, 1.0, 1.0)], A.RULE_SCHEMA)
+    predicted = A.predict_consequents(baskets, rules)
+    predicted.explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "LeftOuter" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    assert {r["id"]: r["prediction"] for r in predicted.collect()} == {1: [], 2: ["b"]}
+
+
 def test_itemsets_are_mined_once(spark):
     baskets = spark.createDataFrame([(["a", "b"],), (["b", "a"],), (["c"],), (None,)], "features array<string>")
     model = A.fit_fpgrowth(baskets, 0.5, 0.5)
