@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions import batched as B
 from quarry.functions import distances as D
@@ -115,6 +117,14 @@ def test_silhouette_and_contains(spark, points):
     assert got[2] is None and got[1] == assigned.filter("id = 4").first()["prediction"]
 
 
+def test_contains_never_widens_sparse_vectors(spark):
+    width = 2_000_000_000
+    vectors = [(1, Vectors.sparse(width, {3: 1.0})), (2, Vectors.sparse(width, [3, 5], [1.0, 0.0])), (3, Vectors.sparse(width, {4: 1.0})), (4, None)]
+    probes = spark.createDataFrame(vectors, T.StructType().add("id", T.IntegerType()).add("features", VectorUDT()))
+    members = probes.where("id in (1, 4)").select("features", F.lit(7).alias("prediction"))
+    assert dict(map(tuple, K.cluster_contains(probes, members).select("id", "contained_in").collect())) == {1: 7, 2: 7, 3: None, 4: None}
+
+
 @pytest.mark.parametrize("name", ["euclidean", "squared_euclidean", "manhattan", "chebyshev"])
 def test_kernel_matches_whole_differences(name):
     rng = np.random.default_rng(11)
