@@ -108,15 +108,16 @@ def memoized(spark: SparkSession, key: tuple, build: Callable[[], Any]) -> Any:
         return _memo[full_key]
 
 
+#: Rows that one task should hold at most. Compressed files tell little about the size of the rows made from them.
+ROWS_PER_TASK = 500_000
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the cluster's default parallelism.
+    """``df`` spread over the cluster's default parallelism at least, and over more tasks if it has many rows.
 
-    A small input stored as one file reads as one partition, which would keep
-    every later stage on a single task. Wider inputs are returned unchanged, so
-    on a large table this costs nothing; otherwise it is one round-robin
-    shuffle, made deterministic by Spark's local sort before repartitioning.
+    A small input stored as one file reads as one partition, which would keep every later stage on a single task.
+    A large one that compresses well reads as few partitions, whose vectors would overburden their tasks. Wider inputs
+    are returned unchanged; otherwise it is one round-robin shuffle, made deterministic by Spark's local sort before repartitioning.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    target = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
