@@ -24,7 +24,7 @@ from quarry.operators import kmeans as K
 from quarry.operators.cluster_count import choose_cluster_count
 from quarry.operators.tables import rows_at
 from quarry.plans.staging import CONNECTIONS, HEART_EXAMS, SUBSCRIBERS, TableSpec, staged
-from quarry.session import fresh_path, memoized, read_table, table_version
+from quarry.session import fresh_path, memoized, read_table, spread, table_version
 from quarry.sources.files import export_cluster_vectors as write_vector_lines
 
 CONNECTION_START = [1, 2, 22, 100]
@@ -223,7 +223,7 @@ def _model_report(assigned: DataFrame, centers: K.Centers) -> DataFrame:
 
 def builtin_kmeans(prepared: DataFrame, k: int, seed: int, max_iter: int) -> tuple[DataFrame, K.Centers]:
     """Built-in Euclidean k-means from a random start; returns assignments and centres."""
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="random", featuresCol="features").fit(prepared)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, initMode="random", featuresCol="features").fit(spread(prepared))
     centers = [[float(v) for v in c] for c in model.clusterCenters()]
     return model.transform(prepared), centers
 
