@@ -73,8 +73,7 @@ def stage_table(
     """Prepare ``df`` and write the prepared rows, the quarantined rows and the encoder."""
     numeric, symbolic = feature_columns(df, spec, labelled)
     source = spread(df)
-    # Only an input narrower than the cluster is spread; such an input is small,
-    # so it is kept for the three passes below instead of being shuffled again.
+    # A spread input is kept for the three passes below instead of being shuffled again.
     cached = source is not df
     if cached:
         source = source.persist(StorageLevel.MEMORY_AND_DISK)
@@ -176,7 +175,7 @@ def stage_layouts(df: DataFrame, spec: TableSpec, basket_columns: list[str], fol
     encoders = {"clustering": encoder, "classification": labelled}
     whole = F.struct(*df.columns).alias("row")
     filled = [F.when(~bad, F.col(c)).otherwise(F.lit(0)).alias(c) for c in numeric]
-    rows = df.select(whole, bad.alias("bad"), *filled, *symbolic)
+    rows = spread(df).select(whole, bad.alias("bad"), *filled, *symbolic)
     for name, one in encoders.items():
         rows = one.copy({one.unseen: "zeros", one.outputCol: name}).transform(rows)
     rows = rows.select("row", "bad", *encoders).persist(StorageLevel.DISK_ONLY)
