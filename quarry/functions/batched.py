@@ -98,7 +98,8 @@ def _direct(rows: Rows, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, Ro
 def _largest_at_zeros(rest: Rows, center: np.ndarray, far: np.ndarray, by_slot: np.ndarray) -> None:
     """Raise ``far`` to the largest centre value among the slots where a row is zero."""
     size = np.abs(center)
-    order = np.argsort(-size, kind="stable")
+    order = np.flatnonzero(size > np.fmin.reduce(far, initial=np.inf))
+    order = order[np.argsort(-size[order], kind="stable")]
     owner, pending = rest.owner, np.arange(len(rest))
     for slot in order:
         pending = pending[far[pending] < size[slot]]

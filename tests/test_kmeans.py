@@ -160,3 +160,12 @@ def test_dense_and_sparse_vectors_mix(spark):
         assert [r["prediction"] for r in assigned.orderBy("id").collect()] == [1, 1, 0, 2]
     with pytest.raises(Exception, match="4 components"):
         K.assign(df, [[0.0] * 4]).collect()
+
+
+def test_chebyshev_sorts_only_slots_that_can_matter(monkeypatch):
+    width, sorted_slots, argsort = 50_000, [], np.argsort
+    rows, centers = np.zeros((3, width)), np.full((2, width), 0.001)
+    rows[:, 0], centers[:, 0], centers[1, 7] = [5.0, 6.0, 9.0], [2.0, 8.0], 3.0
+    monkeypatch.setattr(B.np, "argsort", lambda a, **how: sorted_slots.append(len(a)) or argsort(a, **how))
+    assert B.distances(rows, centers, "chebyshev").tolist() == [[3.0, 3.0], [4.0, 3.0], [7.0, 3.0]]
+    assert max(sorted_slots) < 100
