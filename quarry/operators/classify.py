@@ -40,7 +40,7 @@ from quarry.operators.impute import MissingValueImputer
 from quarry.operators.slots import vector_width
 from quarry.operators.tables import train_test_split, with_position
 from quarry.operators.trees import fit_trees
-from quarry.session import spread
+from quarry.session import spread, spread_once
 
 log = logging.getLogger(__name__)
 
@@ -216,7 +216,8 @@ def holdout_experiment(
         usable = split.filter(~F.col("__negative"))
         train = usable.filter(F.col("__part") == "train").drop("__part", "__negative")
         test = usable.filter(F.col("__part") == "test").drop("__part", "__negative")
-        fitted = fit_classifier(spread(train), learner, label_col, features_col)
+        with spread_once(train) as rows:
+            fitted = fit_classifier(rows, learner, label_col, features_col)
         scored = fitted.scorer.transform(fitted.label_indexer.transform(test))
         totals = split.agg(
             F.count(F.lit(1)).alias("n_all"),
@@ -295,28 +296,28 @@ def fit_table_classifier(
     max_categories: int = 10,
 ) -> TableClassifier:
     """Fit fills, encoder and learner on raw training rows (null labels left out)."""
-    train = spread(raw.filter(F.col(label).isNotNull()))
-    skip = set(key) | {label}
-    numeric = numeric_columns(train, exclude=skip)
-    symbolic = [] if drop_strings else symbolic_columns(train, exclude=skip)
-    present = train.agg(*(F.count(c).alias(c) for c in numeric + symbolic)).first().asDict() if numeric or symbolic else {}
-    if empty := [c for c, n in present.items() if not n]:
-        log.warning("left out columns without any value: %s", ", ".join(empty))
-    numeric, symbolic = ([c for c in columns if present[c]] for columns in (numeric, symbolic))
-    if not numeric and not symbolic:
-        raise ValueError("no feature column is left")
-    filler = MissingValueImputer().fit(train.select(*numeric, *symbolic))
-    filled = filler.transform(train)
-    kept, _ = split_quarantine(filled, numeric + symbolic)
-    encoder = fit_vector_encoder(kept, numeric, symbolic, symbolic_first=True, unseen=unseen)
-    encoded = encoder.transform(kept).select(F.col(label).cast("string").alias("label"), "features")
-    encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fitted = fit_classifier(encoded, learner, "label", "features", max_categories)
-    finally:
-        encoded.unpersist()
-    model = PipelineModel([filler, *encoder.stages, *fitted.scorer.stages])
-    return TableClassifier(model, fitted.labels, fitted.label_indexer)
+    with spread_once(raw.filter(F.col(label).isNotNull())) as train:
+        skip = set(key) | {label}
+        numeric = numeric_columns(train, exclude=skip)
+        symbolic = [] if drop_strings else symbolic_columns(train, exclude=skip)
+        present = train.agg(*(F.count(c).alias(c) for c in numeric + symbolic)).first().asDict() if numeric or symbolic else {}
+        if empty := [c for c, n in present.items() if not n]:
+            log.warning("left out columns without any value: %s", ", ".join(empty))
+        numeric, symbolic = ([c for c in columns if present[c]] for columns in (numeric, symbolic))
+        if not numeric and not symbolic:
+            raise ValueError("no feature column is left")
+        filler = MissingValueImputer().fit(train.select(*numeric, *symbolic))
+        filled = filler.transform(train)
+        kept, _ = split_quarantine(filled, numeric + symbolic)
+        encoder = fit_vector_encoder(kept, numeric, symbolic, symbolic_first=True, unseen=unseen)
+        encoded = encoder.transform(kept).select(F.col(label).cast("string").alias("label"), "features")
+        encoded = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fitted = fit_classifier(encoded, learner, "label", "features", max_categories)
+        finally:
+            encoded.unpersist()
+        model = PipelineModel([filler, *encoder.stages, *fitted.scorer.stages])
+        return TableClassifier(model, fitted.labels, fitted.label_indexer)
 
 
 def evaluate_table_classifier(

@@ -28,7 +28,7 @@ from quarry.functions.roles import numeric_columns, symbolic_columns
 from quarry.operators.baskets import baskets_attribute_value
 from quarry.operators.encode import missing_condition, prepare
 from quarry.operators.vocabulary import fit_vocabulary_encoder
-from quarry.session import published, read_table, spread, table_version
+from quarry.session import published, read_table, spread, spread_once, table_version
 
 
 @dataclass(frozen=True)
@@ -72,12 +72,7 @@ def stage_table(
 ) -> StagedTable:
     """Prepare ``df`` and write the prepared rows, the quarantined rows and the encoder."""
     numeric, symbolic = feature_columns(df, spec, labelled)
-    source = spread(df)
-    # A spread input is kept for the three passes below instead of being shuffled again.
-    cached = source is not df
-    if cached:
-        source = source.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with spread_once(df) as source:
         result = prepare(
             source, key=[spec.key], numeric=numeric, symbolic=symbolic,
             label=spec.label if labelled else None, symbolic_first=labelled,
@@ -85,9 +80,6 @@ def stage_table(
         result.encoder.write().overwrite().save(encoder_path)
         result.quarantined.write.mode("overwrite").parquet(quarantine_path)
         result.prepared.write.mode("overwrite").parquet(out_path)
-    finally:
-        if cached:
-            source.unpersist()
     return StagedTable(out_path, quarantine_path, encoder_path)
 
 

@@ -12,9 +12,11 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,3 +123,17 @@ def spread(df: DataFrame) -> DataFrame:
     """
     target = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+@contextmanager
+def spread_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``spread(df)`` for several passes: it is kept meanwhile if it had to be shuffled, so that this happens once."""
+    source = spread(df)
+    if source is df:
+        yield df
+        return
+    source = source.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield source
+    finally:
+        source.unpersist()

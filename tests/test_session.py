@@ -10,3 +10,13 @@ def test_tables_are_spread_by_their_rows(spark, monkeypatch):
     assert session.spread(spark.range(0, 1000, 1, 8)).rdd.getNumPartitions() == 20
     wide = spark.range(0, 100, 1, 8)
     assert session.spread(wide) is wide
+
+
+def test_rows_that_must_be_shuffled_are_kept_for_several_passes(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    narrow, wide = spark.range(0, 1000, 1, 8), spark.range(0, 100, 1, 8)
+    with session.spread_once(narrow) as rows:
+        assert rows.rdd.getNumPartitions() == 20 and rows.is_cached and rows.count() == 1000
+    assert not rows.is_cached
+    with session.spread_once(wide) as rows:
+        assert rows is wide and not rows.is_cached
