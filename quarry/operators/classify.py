@@ -296,10 +296,11 @@ def fit_table_classifier(
     max_categories: int = 10,
 ) -> TableClassifier:
     """Fit fills, encoder and learner on raw training rows (null labels left out)."""
-    with spread_once(raw.filter(F.col(label).isNotNull())) as train:
-        skip = set(key) | {label}
-        numeric = numeric_columns(train, exclude=skip)
-        symbolic = [] if drop_strings else symbolic_columns(train, exclude=skip)
+    skip = set(key) | {label}
+    numeric = numeric_columns(raw, exclude=skip)
+    symbolic = [] if drop_strings else symbolic_columns(raw, exclude=skip)
+    needed = [c for c in raw.columns if c in {label, *numeric, *symbolic}]
+    with spread_once(raw.filter(F.col(label).isNotNull()).select(*needed)) as train:
         present = train.agg(*(F.count(c).alias(c) for c in numeric + symbolic)).first().asDict() if numeric or symbolic else {}
         if empty := [c for c, n in present.items() if not n]:
             log.warning("left out columns without any value: %s", ", ".join(empty))
