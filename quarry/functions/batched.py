@@ -1,13 +1,14 @@
 """Arrow-batched kernels for feature vectors: assembling them, and distances for k-means.
 
 Vectors cross into Python as their parts (slots and values), a batch at a time, and are
-never widened to all slots. A distance to a centre is what the row's non-zero slots add to a
-remainder that only depends on the centre, so its cost follows the non-zero slots. Only the feature
-column crosses; other columns stay in the JVM.
+never widened to all slots. Slots that many rows fill are compared column by column. In the others a distance to a
+centre is what the row's non-zero slots add to a remainder that only depends on the centre, so its cost follows the
+non-zero slots. Only the feature column crosses; other columns stay in the JVM.
 
 * ``assemble_udf``: a sparse vector from numeric columns and one-hot slots;
 * ``nearest_udf``: index of the nearest centre (lowest index on ties);
 * ``distances_udf``: the k distances of a row, as an array;
+* ``packed``: a ``mapInArrow`` function that stores vectors in the form that the distances take, for many passes;
 * ``partial_sums``: a ``mapInArrow`` function that emits counts and component sums per
   cluster (the map-side half of a Lloyd update; Spark adds them up);
 * ``model_sums``, ``spread_sums`` and ``silhouette_sums``: the same for several models at once, whose centres
@@ -19,6 +20,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,10 @@ PARTIAL_SCHEMA = "cluster int, slot int, value double"
 VALUE_SCHEMA = "slot int, value double, n bigint"
 #: Slots compared directly, because a large centre value would round away small differences in the remainder.
 DIRECT_SLOTS = 64
+#: A slot that more than this share of a block's rows fill is held as a whole column.
+FILLED = 0.1
+_PARTS = {"filled": np.int64, "columns": np.float64, "owner": np.int32, "slots": np.int32, "values": np.float64}
+PACKED_SCHEMA = "n_rows int, n_filled int, n_entries int, " + ", ".join(f"{name} binary" for name in _PARTS)
 
 
 @dataclass(frozen=True)
@@ -81,70 +87,122 @@ def sparse_rows(vectors: pa.Array | np.ndarray, width: int | None) -> Rows:
     return Rows(_starts(np.bincount(np.repeat(np.arange(len(sizes)), sizes)[held], minlength=len(sizes))), slots[held], values[held])
 
 
-def _direct(rows: Rows, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, Rows]:
-    """(direct slots, the rows' values there by slot, the rows without them)."""
-    largest = np.abs(centers).max(axis=0)
-    direct = np.flatnonzero(largest > 1)
-    if len(direct) > DIRECT_SLOTS:
-        direct = np.sort(np.argpartition(-largest, DIRECT_SLOTS)[:DIRECT_SLOTS])
-    place = np.full(centers.shape[1], -1)
-    place[direct] = np.arange(len(direct))
-    found, owner = place[rows.slots], rows.owner
-    columns = np.zeros((len(direct), len(rows)))
-    columns[found[found >= 0], owner[found >= 0]] = rows.values[found >= 0]
-    rest = found < 0
-    return direct, columns, Rows(_starts(np.bincount(owner[rest], minlength=len(rows))), rows.slots[rest], rows.values[rest])
+@dataclass(frozen=True)
+class Block:
+    """Rows by slot: the slots that many rows fill as whole columns, and what is left as single entries, ordered by slot."""
+
+    size: int
+    filled: np.ndarray
+    columns: np.ndarray
+    owner: np.ndarray
+    slots: np.ndarray
+    values: np.ndarray
+
+    def __len__(self) -> int:
+        return self.size
+
+
+def _columns(block: Block, chosen: np.ndarray) -> Block:
+    """The entries of ``block`` with the ``chosen`` slots as whole columns."""
+    place = np.full(max(block.slots.max(initial=-1), chosen.max(initial=-1)) + 1, -1)
+    place[chosen] = np.arange(len(chosen))
+    found = place[block.slots]
+    held = found >= 0
+    columns = np.zeros((len(chosen), len(block)))
+    columns[found[held], block.owner[held]] = block.values[held]
+    return Block(len(block), chosen, columns, block.owner[~held], block.slots[~held], block.values[~held])
 
 
-def _largest_at_zeros(rest: Rows, center: np.ndarray, far: np.ndarray, by_slot: np.ndarray) -> None:
+def block_of(rows: Rows) -> Block:
+    whole = Block(len(rows), np.zeros(0, np.int64), np.zeros((0, len(rows))), rows.owner, rows.slots, rows.values)
+    split = _columns(whole, np.flatnonzero(np.bincount(rows.slots) > FILLED * len(rows)))
+    order = np.argsort(split.slots, kind="stable")
+    return Block(len(rows), split.filled, split.columns, split.owner[order], split.slots[order], split.values[order])
+
+
+def packed(width: int):
+    """A ``mapInArrow`` function that turns batches of one column of vector parts or array<double> into compressed blocks, for many passes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = block_of(sparse_rows(batch.column(0), width))
+            parts = [np.ascontiguousarray(getattr(block, name), kind) for name, kind in _PARTS.items()]
+            stored = [pa.array([pa.compress(part.tobytes(), "lz4", asbytes=True)], pa.binary()) for part in parts]
+            sizes = [pa.array([n], pa.int32()) for n in (len(block), len(block.filled), len(block.slots))]
+            yield pa.RecordBatch.from_arrays([*sizes, *stored], names=["n_rows", "n_filled", "n_entries", *_PARTS])
+
+    return run
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:
+    """The rows of batches that hold packed blocks, or one column of vector parts or array<double>."""
+    for batch in batches:
+        if "n_filled" not in batch.schema.names:
+            yield block_of(sparse_rows(batch.column(0), width))
+            continue
+        for i in range(len(batch)):
+            rows, filled, entries = (batch.column(name)[i].as_py() for name in ("n_rows", "n_filled", "n_entries"))
+            lengths = {"filled": filled, "columns": filled * rows}
+            parts = {}
+            for name, kind in _PARTS.items():
+                size = lengths.get(name, entries) * np.dtype(kind).itemsize
+                parts[name] = np.frombuffer(pa.decompress(batch.column(name)[i].as_buffer(), size, "lz4"), kind)
+            parts["columns"] = parts["columns"].reshape(filled, rows)
+            yield Block(rows, **parts)
+
+
+def _largest_at_zeros(rest: Block, center: np.ndarray, far: np.ndarray) -> None:
     """Raise ``far`` to the largest centre value among the slots where a row is zero."""
     size = np.abs(center)
     order = np.flatnonzero(size > np.fmin.reduce(far, initial=np.inf))
     order = order[np.argsort(-size[order], kind="stable")]
-    owner, pending = rest.owner, np.arange(len(rest))
+    pending = np.arange(len(rest))
     for slot in order:
         pending = pending[far[pending] < size[slot]]
         if not len(pending):
             return
-        first, last = np.searchsorted(rest.slots, [slot, slot + 1], sorter=by_slot)
+        first, last = np.searchsorted(rest.slots, [slot, slot + 1])
         held = np.zeros(len(rest), bool)
-        held[owner[by_slot[first:last]]] = True
+        held[rest.owner[first:last]] = True
         far[pending[~held[pending]]] = size[slot]
         pending = pending[held[pending]]
 
 
-def distances(x: Rows | np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
+def distances(x: Block | np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
     """(n, k) distances; Euclidean is returned squared when ``name`` is squared_euclidean."""
     if name not in (EUCLIDEAN, SQUARED_EUCLIDEAN, MANHATTAN, CHEBYSHEV):
         raise ValueError(f"unknown distance {name!r}")
-    rows = sparse_rows(x, centers.shape[1]) if isinstance(x, np.ndarray) else x
-    direct, columns, rest = _direct(rows, centers)
-    owner, filled = rest.owner, np.flatnonzero(np.diff(rest.starts))
-    by_slot = np.argsort(rest.slots, kind="stable") if name == CHEBYSHEV else None
-    out = np.zeros((len(centers), len(rows)))
+    block = block_of(sparse_rows(x, centers.shape[1])) if isinstance(x, np.ndarray) else x
+    largest = np.abs(centers).max(axis=0)
+    largest[block.filled] = 0
+    direct = np.flatnonzero(largest > 1)
+    if len(direct) > DIRECT_SLOTS:
+        direct = np.sort(np.argpartition(-largest, DIRECT_SLOTS)[:DIRECT_SLOTS])
+    rest = _columns(block, direct)
+    whole = np.concatenate([block.filled, direct])
+    out, apart = np.zeros((len(centers), len(block))), np.empty(len(block))
     for far, center in zip(out, centers):
-        for values, c in zip(columns, center[direct]):
-            apart = values - c
+        for values, c in zip(chain(block.columns, rest.columns), center[whole]):
+            np.subtract(values, c, out=apart)
             if name == CHEBYSHEV:
                 np.maximum(far, np.abs(apart, out=apart), out=far)
             else:
                 far += np.abs(apart, out=apart) if name == MANHATTAN else np.multiply(apart, apart, out=apart)
         center = center.copy()
-        center[direct] = 0
+        center[whole] = 0
         there = center[rest.slots]
         if name == CHEBYSHEV:
-            if len(filled):
-                far[filled] = np.maximum(far[filled], np.maximum.reduceat(np.abs(rest.values - there), rest.starts[filled]))
-            _largest_at_zeros(rest, center, far, by_slot)
+            np.maximum.at(far, rest.owner, np.abs(rest.values - there))
+            _largest_at_zeros(rest, center, far)
         elif name == MANHATTAN:
-            far += np.abs(center).sum() + np.bincount(owner, np.abs(rest.values - there) - np.abs(there), len(rows))
+            far += np.abs(center).sum() + np.bincount(rest.owner, np.abs(rest.values - there) - np.abs(there), len(block))
         else:
-            far += (center * center).sum() + np.bincount(owner, rest.values * (rest.values - 2 * there), len(rows))
+            far += (center * center).sum() + np.bincount(rest.owner, rest.values * (rest.values - 2 * there), len(block))
     np.maximum(out, 0, out=out)
     return (np.sqrt(out) if name == EUCLIDEAN else out).T
 
 
-def nearest(x: Rows | np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
+def nearest(x: Block | np.ndarray, centers: np.ndarray, name: str) -> np.ndarray:
     """Index of the nearest centre per row; ``argmin`` keeps the lowest index on ties."""
     if not len(x):
         return np.empty(0, dtype=np.int32)
@@ -165,7 +223,7 @@ def nearest_udf(features: Column, centers: Sequence[Sequence[float]], name: str)
 
     @F.arrow_udf("int")
     def nearest_center_index(values: pa.Array) -> pa.Array:
-        return pa.array(nearest(sparse_rows(values, c.shape[1]), c, name), type=pa.int32())
+        return pa.array(nearest(block_of(sparse_rows(values, c.shape[1])), c, name), type=pa.int32())
 
     return nearest_center_index(features)
 
@@ -176,7 +234,7 @@ def distances_udf(features: Column, centers: Sequence[Sequence[float]], name: st
 
     @F.arrow_udf("array<double>")
     def center_distance_list(values: pa.Array) -> pa.Array:
-        d = distances(sparse_rows(values, c.shape[1]), c, name)
+        d = distances(block_of(sparse_rows(values, c.shape[1])), c, name)
         offsets = np.arange(0, d.size + 1, c.shape[0], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(d.ravel()))
 
@@ -243,19 +301,25 @@ def _sums(keys: np.ndarray, values: np.ndarray, size: int) -> tuple[np.ndarray,
     return found, np.bincount(place, values)
 
 
+def _cluster_sums(block: Block, cluster: np.ndarray, k: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(cluster, slot, sum of the values there)."""
+    keys, sums = _sums(cluster.astype(np.int64)[block.owner] * width + block.slots, block.values, k * width)
+    whole = [np.bincount(cluster, column, k) for column in block.columns]
+    clusters = np.concatenate([keys // width, np.tile(np.arange(k), len(whole))])
+    return clusters, np.concatenate([keys % width, np.repeat(block.filled, k)]), np.concatenate([sums, *whole])
+
+
 def partial_sums(centers: Sequence[Sequence[float]], name: str, with_sums: bool = True):
-    """A ``mapInArrow`` function over batches of one column of vector parts or array<double>."""
+    """A ``mapInArrow`` function over packed blocks, or batches of one column of vector parts or array<double>."""
     c = _centers(centers)
     k, width = c.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = sparse_rows(batch.column(0), width)
+        for rows in _blocks(batches, width):
             cluster = nearest(rows, c, name)
             parts = [(np.arange(k), np.full(k, -1), np.bincount(cluster, minlength=k).astype(np.float64))]
             if with_sums:
-                keys, sums = _sums(cluster.astype(np.int64)[rows.owner] * width + rows.slots, rows.values, k * width)
-                parts.append((keys // width, keys % width, sums))
+                parts.append(_cluster_sums(rows, cluster, k, width))
             clusters, slots, values = (np.concatenate(column) for column in zip(*parts))
             held = values != 0
             columns = [pa.array(clusters[held], pa.int32()), pa.array(slots[held], pa.int32()), pa.array(values[held])]
@@ -279,15 +343,14 @@ def model_sums(centers: np.ndarray, models: Sequence[tuple[int, int]]):
     k, width = centers.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = sparse_rows(batch.column(0), width)
+        for rows in _blocks(batches, width):
             for cluster in _chosen(distances(rows, centers, SQUARED_EUCLIDEAN), models):
                 sizes = np.bincount(cluster, minlength=k)
                 held = np.flatnonzero(sizes)
                 yield _records(held, np.full(len(held), -1), sizes[held])
-                keys, sums = _sums(cluster.astype(np.int64)[rows.owner] * width + rows.slots, rows.values, k * width)
+                clusters, slots, sums = _cluster_sums(rows, cluster, k, width)
                 held = sums != 0
-                yield _records(keys[held] // width, keys[held] % width, sums[held])
+                yield _records(clusters[held], slots[held], sums[held])
 
     return run
 
@@ -297,8 +360,7 @@ def spread_sums(centers: np.ndarray, means: np.ndarray, models: Sequence[tuple[i
     k, width = centers.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = sparse_rows(batch.column(0), width)
+        for rows in _blocks(batches, width):
             to_center, to_mean = (distances(rows, c, SQUARED_EUCLIDEAN) for c in (centers, means))
             for cluster in _chosen(to_center, models):
                 for slot, far in enumerate((to_center, to_mean)):
@@ -316,8 +378,7 @@ def silhouette_sums(centers: np.ndarray, means: np.ndarray, spreads: np.ndarray,
     k, width = centers.shape
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = sparse_rows(batch.column(0), width)
+        for rows in _blocks(batches, width):
             each = np.arange(len(rows))
             apart = np.where(sizes > 0, distances(rows, means, SQUARED_EUCLIDEAN) + spreads, np.inf)
             for (first, end), cluster in zip(models, _chosen(distances(rows, centers, SQUARED_EUCLIDEAN), models)):

@@ -2,7 +2,7 @@
 
 Assignment uses Euclidean, Manhattan or Chebyshev distance; centres are always
 component-wise means. Each Lloyd pass is one scan of the persisted feature
-column: every task computes nearest centres for Arrow batches of rows with
+column, packed once into compressed blocks of rows: every task computes nearest centres for a block with
 NumPy and reduces them to counts and sums per cluster and slot, which Spark adds
 up; the driver collects the new centres. Vectors stay sparse throughout. Assignment for output
 is a projection with an Arrow-batched function; neither step shuffles rows.
@@ -141,7 +141,8 @@ def fit_centers(
     if not initial:
         raise ValueError("no starting centres")
     centers = np.array(initial, np.float64)
-    prepared = spread(data.select(as_parts(data, features_col).alias("f"))).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = spread(data.select(as_parts(data, features_col).alias("f")))
+    prepared = vectors.mapInArrow(B.packed(centers.shape[1]), B.PACKED_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         updates, sizes = 0, None
         while updates < max_iter:

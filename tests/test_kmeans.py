@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
@@ -169,3 +170,18 @@ def test_chebyshev_sorts_only_slots_that_can_matter(monkeypatch):
     monkeypatch.setattr(B.np, "argsort", lambda a, **how: sorted_slots.append(len(a)) or argsort(a, **how))
     assert B.distances(rows, centers, "chebyshev").tolist() == [[3.0, 3.0], [4.0, 3.0], [7.0, 3.0]]
     assert max(sorted_slots) < 100
+
+
+def test_packed_rows_take_little_space_and_keep_their_distances():
+    rng = np.random.default_rng(3)
+    x = np.where(rng.random((4000, 60)) < 0.05, 1.0, 0.0)
+    x[:, :8], x[5], x[6] = rng.integers(0, 50, (4000, 8)), 0.0, x[7]
+    lists = pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), 60).cast(pa.list_(pa.float64()))
+    whole = pa.RecordBatch.from_arrays([lists], names=["f"])
+    stored = list(B.packed(60)(iter([whole, whole.slice(0, 0)])))
+    assert sum(batch.nbytes for batch in stored) < whole.nbytes / 5
+    for name in D.DISTANCES:
+        found = [[tuple(row.values()) for batch in B.partial_sums(x[:3], name)(iter(given)) for row in batch.to_pylist()] for given in (stored, [whole])]
+        assert found[0] == found[1]
+        sizes = [n for _, slot, n in found[0] if slot < 0]
+        assert sizes == np.bincount(_nearest(x, x[:3], name), minlength=3).tolist()
