@@ -141,8 +141,9 @@ def fit_centers(
     if not initial:
         raise ValueError("no starting centres")
     centers = np.array(initial, np.float64)
-    vectors = spread(data.select(as_parts(data, features_col).alias("f")))
-    prepared = vectors.mapInArrow(B.packed(centers.shape[1]), B.PACKED_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+    vectors = data.select(as_parts(data, features_col).alias("f"))
+    blocks = vectors.mapInArrow(B.packed(centers.shape[1]), B.PACKED_SCHEMA)
+    prepared = spread(blocks, counted=vectors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         updates, sizes = 0, None
         while updates < max_iter:

@@ -24,6 +24,8 @@ from quarry.session import fresh_path
 SCHEMA = "value string, index int, count bigint, column string"
 SLOT_SUFFIX = "__slot"
 _VALUE_SUFFIX = "__value"
+#: Vocabularies of up to this many values are sent to every task, so that rows with a frequent value don't meet in one.
+BROADCAST_VALUES = 100_000
 
 
 def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -125,9 +127,10 @@ class VocabularyEncoder(Transformer, MLReadable, MLWritable):
 
     def with_slots(self, df: DataFrame) -> DataFrame:
         """Append each string column's place in its block; null for a value that the vocabulary lacks."""
-        for column in self.getOrDefault(self.symbolic):
+        for column, size in zip(self.getOrDefault(self.symbolic), self.getOrDefault(self.sizes)):
             value, slot = column + _VALUE_SUFFIX, column + SLOT_SUFFIX
             known = self.vocabulary(df.sparkSession).where(F.col("column") == column).select(F.col("value").alias(value), F.col("index").alias(slot))
+            known = F.broadcast(known) if size <= BROADCAST_VALUES else known
             df = df.join(known, F.col(column) == F.col(value), "left").drop(value)
             if self.getOrDefault(self.unseen) == "error":
                 unseen = F.raise_error(F.lit(f"value absent from training in {column}")).cast("int")

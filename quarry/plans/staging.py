@@ -72,7 +72,8 @@ def stage_table(
 ) -> StagedTable:
     """Prepare ``df`` and write the prepared rows, the quarantined rows and the encoder."""
     numeric, symbolic = feature_columns(df, spec, labelled)
-    with spread_once(df) as source:
+    # Rows are only passed on from the scan to the prepared table, so long scans need no shuffle.
+    with spread_once(df, held=False) as source:
         result = prepare(
             source, key=[spec.key], numeric=numeric, symbolic=symbolic,
             label=spec.label if labelled else None, symbolic_first=labelled,
@@ -167,7 +168,7 @@ def stage_layouts(df: DataFrame, spec: TableSpec, basket_columns: list[str], fol
     encoders = {"clustering": encoder, "classification": labelled}
     whole = F.struct(*df.columns).alias("row")
     filled = [F.when(~bad, F.col(c)).otherwise(F.lit(0)).alias(c) for c in numeric]
-    rows = spread(df).select(whole, bad.alias("bad"), *filled, *symbolic)
+    rows = spread(df, held=False).select(whole, bad.alias("bad"), *filled, *symbolic)
     for name, one in encoders.items():
         rows = one.copy({one.unseen: "zeros", one.outputCol: name}).transform(rows)
     rows = rows.select("row", "bad", *encoders).persist(StorageLevel.DISK_ONLY)

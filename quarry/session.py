@@ -114,21 +114,25 @@ def memoized(spark: SparkSession, key: tuple, build: Callable[[], Any]) -> Any:
 ROWS_PER_TASK = 500_000
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, held: bool = True, counted: DataFrame | None = None) -> DataFrame:
     """``df`` spread over the cluster's default parallelism at least, and over more tasks if it has many rows.
 
     A small input stored as one file reads as one partition, which would keep every later stage on a single task.
-    A large one that compresses well reads as few partitions, whose vectors would overburden their tasks. Wider inputs
-    are returned unchanged; otherwise it is one round-robin shuffle, made deterministic by Spark's local sort before repartitioning.
+    A large one that compresses well reads as few partitions, whose vectors would overburden tasks that hold them; unless
+    rows are ``held``, that is ignored, for steps that only pass them on. ``counted`` has the rows to count, if those of
+    ``df`` stand for many each. Wider inputs are returned unchanged; otherwise it is one round-robin shuffle, made
+    deterministic by Spark's local sort before repartitioning.
     """
-    target = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if held:
+        target = max(target, -(-(counted or df).count() // ROWS_PER_TASK))
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 @contextmanager
-def spread_once(df: DataFrame) -> Iterator[DataFrame]:
+def spread_once(df: DataFrame, held: bool = True) -> Iterator[DataFrame]:
     """``spread(df)`` for several passes: it is kept meanwhile if it had to be shuffled, so that this happens once."""
-    source = spread(df)
+    source = spread(df, held)
     if source is df:
         yield df
         return

@@ -116,3 +116,15 @@ def test_vocabulary_spans_ranges_and_survives_saving(spark, tmp_path):
     for i, wide, narrow, x in rows[::97]:
         expected = {1 + order["wide"][wide]: 1.0, 1 + len(order["wide"]) + order["narrow"][narrow]: 1.0} | ({0: x} if x else {})
         assert encoded[i].size == width and dict(zip(encoded[i].indices.tolist(), encoded[i].values.tolist())) == expected
+
+
+def test_rows_are_not_shuffled_to_find_the_slots_of_few_values(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.createDataFrame([("a", 1.0), ("b", 2.0), ("a", 3.0)], "s string, x double")
+        encoded = E.fit_vector_encoder(df, ["x"], ["s"], True).transform(df)
+        plan = encoded._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert [r["features"].toArray().tolist() for r in encoded.orderBy("x").collect()] == [[1, 0, 1], [0, 1, 2], [1, 0, 3]]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

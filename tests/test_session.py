@@ -20,3 +20,10 @@ def test_rows_that_must_be_shuffled_are_kept_for_several_passes(spark, monkeypat
     assert not rows.is_cached
     with session.spread_once(wide) as rows:
         assert rows is wide and not rows.is_cached
+
+
+def test_long_scans_need_no_shuffle_where_rows_are_only_passed_on(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    long = spark.range(0, 1000, 1, 8)
+    assert session.spread(long, held=False) is long
+    assert session.spread(long.limit(3).coalesce(1), held=False).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
