@@ -1,6 +1,6 @@
 """Choosing the number of clusters: one k-means model per count, all fitted in the same passes.
 
-The centres of all models stand one after the other. Each pass over the persisted vectors finds, for every row,
+The centres of all models stand one after the other. Each pass over the persisted blocks of vectors finds, for every row,
 the nearest centre of each model, so the number of scans doesn't grow with the number of counts tried. Two more
 passes give cost and silhouette. The driver holds centres and sums of clusters only.
 """
@@ -56,11 +56,13 @@ def choose_cluster_count(
     counts = sorted(set(counts))
     if not counts or counts[0] < 1:
         raise ValueError("cluster counts must be positive")
-    prepared = spread(data.select(as_parts(data, features_col).alias("f"))).persist(StorageLevel.MEMORY_AND_DISK)
+    start = distinct_start(data, counts[-1], seed, features_col)
+    if not len(start):
+        return data.sparkSession.createDataFrame([(k, [], 0.0, None, False) for k in counts], CHOICE_SCHEMA)
+    vectors = data.select(as_parts(data, features_col).alias("f"))
+    blocks = vectors.mapInArrow(B.packed(start.shape[1]), B.PACKED_SCHEMA)
+    prepared = spread(blocks, counted=vectors).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        start = distinct_start(data, counts[-1], seed, features_col)
-        if not len(start):
-            return data.sparkSession.createDataFrame([(k, [], 0.0, None, False) for k in counts], CHOICE_SCHEMA)
         ends = np.cumsum([min(k, len(start)) for k in counts]).tolist()
         models = list(zip([0, *ends], ends))
         centers = np.concatenate([start[: end - first] for first, end in models])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from quarry.operators import cluster_count
 from quarry.operators.cluster_count import choose_cluster_count
 
 
@@ -52,3 +53,11 @@ def test_few_different_vectors(spark):
     assert (alone["centers"], alone["cost"], alone["silhouette"], alone["best"]) == ([[1.0]], 0.0, None, False)
     nothing = choose_cluster_count(_frame(spark, [[1.0]]).limit(0), [2]).first()
     assert (nothing["centers"], nothing["cost"], nothing["silhouette"], nothing["best"]) == ([], 0.0, None, False)
+
+
+def test_vectors_are_packed_once_for_all_passes(spark, monkeypatch):
+    packed, widths = cluster_count.B.packed, []
+    monkeypatch.setattr(cluster_count.B, "packed", lambda width: widths.append(width) or packed(width))
+    x = np.array([[0.0, 1.0], [0.0, 2.0], [50.0, 1.0], [51.0, 1.0]])
+    assert [r["k"] for r in choose_cluster_count(_frame(spark, x), [2, 3]).collect() if r["best"]] == [2]
+    assert widths == [2]
