@@ -89,7 +89,7 @@ def sparse_rows(vectors: pa.Array | np.ndarray, width: int | None) -> Rows:
 
 @dataclass(frozen=True)
 class Block:
-    """Rows by slot: the slots that many rows fill as whole columns, and what is left as single entries, ordered by slot."""
+    """Rows by slot: the slots that many rows fill as whole columns, and what is left as single entries."""
 
     size: int
     filled: np.ndarray
@@ -113,11 +113,13 @@ def _columns(block: Block, chosen: np.ndarray) -> Block:
     return Block(len(block), chosen, columns, block.owner[~held], block.slots[~held], block.values[~held])
 
 
-def block_of(rows: Rows) -> Block:
+def block_of(rows: Rows, share: float = FILLED) -> Block:
+    """``rows`` with the slots that more than ``share`` of them fill as columns.
+
+    With a share of 1 there are none. A row's distances then don't depend on the rows beside it, not even in their last digit.
+    """
     whole = Block(len(rows), np.zeros(0, np.int64), np.zeros((0, len(rows))), rows.owner, rows.slots, rows.values)
-    split = _columns(whole, np.flatnonzero(np.bincount(rows.slots) > FILLED * len(rows)))
-    order = np.argsort(split.slots, kind="stable")
-    return Block(len(rows), split.filled, split.columns, split.owner[order], split.slots[order], split.values[order])
+    return _columns(whole, np.flatnonzero(np.bincount(rows.slots) > share * len(rows)))
 
 
 def packed(width: int):
@@ -152,7 +154,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Block]:
 
 
 def _largest_at_zeros(rest: Block, center: np.ndarray, far: np.ndarray) -> None:
-    """Raise ``far`` to the largest centre value among the slots where a row is zero."""
+    """Raise ``far`` to the largest centre value among the slots where a row is zero. Entries are ordered by slot."""
     size = np.abs(center)
     order = np.flatnonzero(size > np.fmin.reduce(far, initial=np.inf))
     order = order[np.argsort(-size[order], kind="stable")]
@@ -179,6 +181,9 @@ def distances(x: Block | np.ndarray, centers: np.ndarray, name: str) -> np.ndarr
     if len(direct) > DIRECT_SLOTS:
         direct = np.sort(np.argpartition(-largest, DIRECT_SLOTS)[:DIRECT_SLOTS])
     rest = _columns(block, direct)
+    if name == CHEBYSHEV:
+        order = np.argsort(rest.slots, kind="stable")
+        rest = Block(len(rest), rest.filled, rest.columns, rest.owner[order], rest.slots[order], rest.values[order])
     whole = np.concatenate([block.filled, direct])
     out, apart = np.zeros((len(centers), len(block))), np.empty(len(block))
     for far, center in zip(out, centers):
@@ -223,7 +228,7 @@ def nearest_udf(features: Column, centers: Sequence[Sequence[float]], name: str)
 
     @F.arrow_udf("int")
     def nearest_center_index(values: pa.Array) -> pa.Array:
-        return pa.array(nearest(block_of(sparse_rows(values, c.shape[1])), c, name), type=pa.int32())
+        return pa.array(nearest(block_of(sparse_rows(values, c.shape[1]), 1), c, name), type=pa.int32())
 
     return nearest_center_index(features)
 
@@ -234,7 +239,7 @@ def distances_udf(features: Column, centers: Sequence[Sequence[float]], name: st
 
     @F.arrow_udf("array<double>")
     def center_distance_list(values: pa.Array) -> pa.Array:
-        d = distances(block_of(sparse_rows(values, c.shape[1])), c, name)
+        d = distances(block_of(sparse_rows(values, c.shape[1]), 1), c, name)
         offsets = np.arange(0, d.size + 1, c.shape[0], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(d.ravel()))
 

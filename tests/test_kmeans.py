@@ -185,3 +185,11 @@ def test_packed_rows_take_little_space_and_keep_their_distances():
         assert found[0] == found[1]
         sizes = [n for _, slot, n in found[0] if slot < 0]
         assert sizes == np.bincount(_nearest(x, x[:3], name), minlength=3).tolist()
+
+
+def test_copies_have_equal_distances_whatever_rows_are_beside_them(spark):
+    row, center = [0.1, 0.7, 0.0, 0.2, 123456.7], [0.3, 0.1, 0.6, 0.9, 7.3]
+    beside = [[0.0] * 5] * 30
+    df = spark.createDataFrame([(i // 31, x) for i, x in enumerate([row, *beside, *[row] * 31])], "part int, features array<double>")
+    found = K.center_distances(df.coalesce(1), [center], ["part"]).union(K.center_distances(df.where("part = 1").coalesce(1), [center], ["part"]))
+    assert found.where("chebyshev > 1000").drop("part").distinct().count() == 1
